@@ -354,3 +354,87 @@ def gross_amount_quantiles_by_format(spark: SparkSession, tables_dir: str) -> Da
 
 def heavy_hitter_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitter_products_by_month(*_t(spark, tables_dir, "purchases", "product_items", "products"))
+
+
+# Maintained tables and streams. Each run writes under a fresh folder of the session's shared
+# checkpoint folder and returns the table it published.
+
+def ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated, de-duplicated purchases partitioned by order month; unplaceable rows quarantined."""
+    from vitrine.plans.lineage import run_dir
+    from vitrine.plans.maintenance import ingest_purchases as ingest
+
+    return ingest(spark, tables_dir, run_dir(spark, "ingest_purchases"))
+
+
+def purchase_features_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature table built up to the last month of the window, then refreshed for the newly released days."""
+    from vitrine.plans.features import FEATURE_COLUMNS
+    from vitrine.plans.lineage import run_dir
+    from vitrine.plans.maintenance import refresh_purchase_features
+
+    target = f"{run_dir(spark, 'purchase_features_incremental')}/features"
+    refresh_purchase_features(spark, tables_dir, target, until="2022-06-01")
+    return refresh_purchase_features(spark, tables_dir, target).select(*FEATURE_COLUMNS)
+
+
+def _stream_to_table(spark: SparkSession, tables_dir: str, job, name: str, table: str, columns: list[str]) -> DataFrame:
+    from vitrine.plans.lineage import run_dir
+    from vitrine.streaming.streams import read_output
+
+    root = run_dir(spark, name)
+    job(spark, tables_dir, f"{root}/output", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return read_output(spark, f"{root}/output{table}", columns)
+
+
+def purchase_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current purchase state maintained by the streaming job over the purchase-history feed."""
+    from vitrine.operators.history import STATE_COLUMNS
+    from vitrine.streaming import streams
+
+    return _stream_to_table(spark, tables_dir, streams.purchase_state_stream, "purchase_state_stream", "",
+                            STATE_COLUMNS)
+
+
+def events_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkout events stored once each by the streaming ingest."""
+    from vitrine.sources import SCHEMAS
+    from vitrine.streaming import streams
+
+    return _stream_to_table(spark, tables_dir, streams.events_dedup_stream, "events_dedup_stream", "",
+                            SCHEMAS["customer_events"].names)
+
+
+def purchase_events_per_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase events and transactions per hour and device, maintained by the streaming job."""
+    from vitrine.streaming import streams
+
+    return _stream_to_table(spark, tables_dir, streams.purchase_events_per_hour_stream,
+                            "purchase_events_per_hour_stream", "/hourly",
+                            ["hour_start", "device", "events", "transactions"])
+
+
+def gmv_by_release_day_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, BRL GMV and unpriced purchases per release day, maintained by the streaming job."""
+    from vitrine.streaming import streams
+
+    return _stream_to_table(spark, tables_dir, streams.gmv_by_release_day_stream, "gmv_by_release_day_stream",
+                            "/daily", ["release_date", "purchases", "gmv_brl", "unpriced"])
+
+
+def shared_transaction_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for transactions with two or more buyers, maintained by the streaming job."""
+    from vitrine.streaming import streams
+
+    return _stream_to_table(spark, tables_dir, streams.shared_transaction_alerts_stream,
+                            "shared_transaction_alerts_stream", "/alerts",
+                            ["purchase_transaction", "buyer_count", "first_seen_at"])
+
+
+def purchase_device_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct purchase-event rows of in-window transactions, maintained by the streaming job."""
+    from vitrine.streaming import streams
+
+    return _stream_to_table(spark, tables_dir, streams.purchase_device_events_stream,
+                            "purchase_device_events_stream", "",
+                            ["origin_datetime", "purchase_transaction", "device"])
