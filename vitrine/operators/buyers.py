@@ -68,14 +68,15 @@ def commission_earners(commissions: DataFrame) -> DataFrame:
     )
 
 
-def buyer_role_profile(accounts: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Per account: pure-buyer flag, producer sign-up count and sign-up times.
+def buyer_role_profile(accounts: DataFrame, cfg: StudyConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per account: pure-buyer flag, producer sign-up count and sign-up times, plus ``keep`` columns.
 
-    ``signups`` is NULL for an account without grants; ``signup_times`` lists
+    ``has_186`` is NULL for an account without grants; ``_signup_times`` lists
     each sign-up grant's time.
     """
     has_grants = F.size("roles") > 0
     return accounts.select(
+        *keep,
         F.col("user_id").alias("_uid"),
         F.col("user_bucket").alias("_ubk"),
         pure_buyer_flag(cfg).alias("_pure"),

@@ -52,15 +52,14 @@ def purchase_features(purchases: DataFrame, items: DataFrame, products: DataFram
         "base_value", "currency", "costs", "extra_info", "recurrence",
     ).where(F.col("extra_info").isNotNull())
 
-    buyers = buyer_role_profile(accounts, cfg).join(
-        accounts.select(F.col("user_id").alias("_uid"), "created_at", "created_date", "country"), "_uid"
-    )
+    buyers = buyer_role_profile(
+        accounts.where(F.col("created_at") >= ts(cfg.cohort_since)), cfg, keep=("created_at", "created_date", "country"))
     earners = commission_earners(commissions).select(F.col("user_id").alias("_comid"), F.col("has_commission").alias("_com"))
     # Accounts are unique per id: join on the id alone and test the bucket after, so that the
     # commission join on the same id reuses the partitioning.
     p = (
         base.join(buyers, F.col("buyer_id") == F.col("_uid"), "inner")
-        .where((F.col("buyer_bucket") == F.col("_ubk")) & (F.col("created_at") >= ts(cfg.cohort_since)))
+        .where(F.col("buyer_bucket") == F.col("_ubk"))
         .join(earners, F.col("buyer_id") == F.col("_comid"), "left")
         .withColumn("_com", F.coalesce(F.col("_com"), F.lit(False)))
         .withColumn("user_type", buyer_type("_pure", "_com", "has_186"))
