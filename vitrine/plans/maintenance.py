@@ -68,14 +68,15 @@ def refresh_purchase_features(spark: SparkSession, tables_dir: str, target: str,
     Without ``since`` the refresh starts at the last release day already stored
     (recomputed, as it may have been partial), or covers the whole window when
     nothing is stored. ``until`` (exclusive day) bounds the refresh. The table is
-    partitioned by release day and only refreshed days are overwritten.
+    partitioned by ``release_day``, the day of the release time the refresh
+    selects on, and only refreshed days are overwritten.
     Returns the stored table.
     """
     names = ["purchases", "product_items", "products", "accounts", "commissions", "coupons", "exchange_rates",
              "subscriptions", "segment_history"]
     t = {n: load_table(spark, tables_dir, n) for n in names}
     if since is None and path_exists(spark, target):
-        last = spark.read.parquet(target).agg(F.max("purchase_release_date")).first()[0]
+        last = spark.read.parquet(target).agg(F.max("release_day")).first()[0]
         since = str(last) if last is not None else None
     p = t["purchases"]
     if since is not None:
@@ -84,5 +85,5 @@ def refresh_purchase_features(spark: SparkSession, tables_dir: str, target: str,
         p = p.where(F.col("released_at") < ts(f"{until} 00:00:00"))
     rows = purchase_features(p, t["product_items"], t["products"], t["accounts"], t["commissions"], t["coupons"],
                              t["exchange_rates"], t["subscriptions"], t["segment_history"], cfg)
-    refresh_partitions(rows, target, "purchase_release_date")
+    refresh_partitions(rows.withColumn("release_day", F.to_date("purchase_release_datetime")), target, "release_day")
     return spark.read.parquet(target)
