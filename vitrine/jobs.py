@@ -314,6 +314,11 @@ def buyer_window_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.buyer_window_value(*_t(spark, tables_dir, "purchases", "accounts", "exchange_rates"))
 
 
+def cohort_value_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active buyers, purchases and accumulated BRL GMV per first-order cohort and months since."""
+    return reports.cohort_value_curve(*_t(spark, tables_dir, "purchases", "accounts", "exchange_rates"))
+
+
 def coupon_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.coupon_usage_summary(*_t(spark, tables_dir, "purchases", "coupons"))
 

@@ -14,7 +14,13 @@ from pyspark.sql.window import Window
 from vitrine.config import DEFAULT, StudyConfig
 from vitrine.functions import format_label, month_key, ts
 from vitrine.operators.buyers import classify_buyers
-from vitrine.operators.purchases import cohort_purchases, distinct_purchases, purchase_products, window_purchases
+from vitrine.operators.purchases import (
+    cohort_purchases,
+    distinct_purchases,
+    new_buyer_cohort,
+    purchase_products,
+    window_purchases,
+)
 from vitrine.operators.revenue import with_gmv
 
 _GMV_INPUT = ["purchase_id", "item_id", "item_bucket", "order_date", "release_date", "currency", "total_value",
@@ -125,6 +131,49 @@ def buyer_window_value(purchases: DataFrame, accounts: DataFrame, rates: DataFra
     )
 
 
+def cohort_value_curve(purchases: DataFrame, accounts: DataFrame, rates: DataFrame,
+                       cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Value curve of new buyers grouped by the month of their first in-window order.
+
+    One row per cohort month and number of months since it in which at least one
+    of the cohort's buyers ordered: cohort size, active buyers, purchases, BRL
+    GMV, GMV accumulated since the cohort month, that total per cohort buyer and
+    the share of the cohort that was active.
+
+    Purchases are first summed per buyer and order month (combined map-side, so
+    a buyer holding a large share of rows sends one row per month and task);
+    the first month is then a window over each buyer's at most a few dozen
+    monthly rows, and the curve is accumulated over the small per-cohort table.
+    """
+    base = window_purchases(purchases.select(*_GMV_INPUT, "buyer_id", "buyer_bucket", "ordered_at", "released_at"), cfg)
+    priced = with_gmv(new_buyer_cohort(base, accounts, cfg, keep=()), rates, cfg)
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    per_month = priced.groupBy("buyer_id", month.alias("_m")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("gmv_value_brl").alias("_g")
+    )
+    first = per_month.withColumn("_c", F.min("_m").over(Window.partitionBy("buyer_id")))
+    curve = first.groupBy("_c", (F.col("_m") - F.col("_c")).alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_buyers"), F.sum("_n").cast("bigint").alias("purchases"),
+        F.sum("_g").alias("_g"),
+    )
+    cohort = Window.partitionBy("_c")
+    running = cohort.orderBy("months_since_first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.sum(F.when(F.col("months_since_first") == 0, F.col("active_buyers"))).over(cohort)
+    out = curve.select(
+        F.format_string("%04d-%02d", F.floor(F.col("_c") / 12).cast("int"), (F.col("_c") % 12 + 1).cast("int"))
+        .alias("cohort_month"),
+        F.col("months_since_first").cast("int").alias("months_since_first"),
+        size.cast("bigint").alias("cohort_buyers"),
+        "active_buyers",
+        "purchases",
+        F.col("_g").cast("decimal(38,8)").alias("gmv_brl"),
+        F.sum("_g").over(running).cast("decimal(38,8)").alias("cumulative_gmv_brl"),
+    )
+    return out.withColumn(
+        "cumulative_gmv_per_buyer", F.col("cumulative_gmv_brl").cast("double") / F.col("cohort_buyers")
+    ).withColumn("active_share", F.col("active_buyers") / F.col("cohort_buyers"))
+
+
 def coupon_usage_summary(purchases: DataFrame, coupons: DataFrame) -> DataFrame:
     """Per used coupon: distinct purchases, distinct buyers and the stated discount times purchases."""
     base = distinct_purchases(purchases.where(F.col("extra_info.coupon_id").isNotNull()).select(
