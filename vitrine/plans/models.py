@@ -23,6 +23,7 @@ from vitrine.functions import first_of, format_label, month_key
 from vitrine.operators.buyers import classify_buyers
 from vitrine.operators.purchases import distinct_purchases, new_buyer_cohort, window_purchases
 from vitrine.operators.revenue import with_gmv, with_subscription
+from vitrine.plans.lineage import checkpointed
 
 CATEGORICAL = ["product_category", "payment_type", "user_type", "country", "segment"]
 NUMERIC = ["log_first_gmv", "first_unpriced", "installments_f", "is_subscription", "days_to_first"]
@@ -83,16 +84,18 @@ def new_buyer_first_purchases(purchases: DataFrame, items: DataFrame, products:
 
 
 def _feature_stages() -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer over all categorical columns counts their labels in a single pass.
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CATEGORICAL], outputCol="features")
-    return [*idx, enc, vec]
+    return [idx, enc, vec]
 
 
 def repurchase_propensity(first: DataFrame) -> DataFrame:
     """Fit a logistic regression of buying again (two or more in-window purchases) and score every buyer."""
-    data = first.withColumn("label", (F.col("window_purchases") >= 2).cast("double"))
+    # Fitting makes several passes over its input; the checkpoint keeps them from re-running the joins.
+    data = checkpointed(first.withColumn("label", (F.col("window_purchases") >= 2).cast("double")))
     model = Pipeline(stages=[*_feature_stages(), LogisticRegression(maxIter=50, regParam=0.01)]).fit(
         data.where(~F.col("is_holdout")))
     return model.transform(data).select(
@@ -113,8 +116,9 @@ def twelve_month_value(purchases: DataFrame, first: DataFrame, rates: DataFrame,
 
 def buyer_value_forecast(purchases: DataFrame, first: DataFrame, rates: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Fit gradient-boosted trees of the twelve-month BRL value and forecast it for every new buyer."""
-    data = first.join(twelve_month_value(purchases, first, rates, cfg), "user_buyer_id", "left").withColumn(
-        "label", F.coalesce(F.col("value_12m_brl").cast("double"), F.lit(0.0)))
+    value = twelve_month_value(purchases, first, rates, cfg)
+    data = checkpointed(first.join(value, "user_buyer_id", "left").withColumn(
+        "label", F.coalesce(F.col("value_12m_brl").cast("double"), F.lit(0.0))))
     model = Pipeline(stages=[*_feature_stages(), GBTRegressor(maxIter=30, maxDepth=4, seed=7)]).fit(
         data.where(~F.col("is_holdout")))
     return model.transform(data).select(
