@@ -39,16 +39,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _laid_out(df: DataFrame, partition_col: str, spread: int) -> DataFrame:
-    """Shuffle so each partition value is written by ``spread`` tasks (one file each).
+def _laid_out(df: DataFrame, partition_col: str) -> DataFrame:
+    """Shuffle so that each partition value is written by as few tasks as its size allows.
 
     Without this every task writes a file for every partition value it holds.
-    The spreading key is a hash of the row, so a retried task sends every row
-    where it went the first time.
+    The rebalance shuffle groups rows by ``partition_col``; adaptive execution
+    splits a value larger than the advisory partition size over several tasks
+    (one file each) and packs small values together, so a hot value does not
+    land on one task.
     """
-    if spread <= 1:
-        return df.repartition(partition_col)
-    return df.repartition(partition_col, F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
+    return df.hint("rebalance", partition_col)
 
 
 def _partition_values(df: DataFrame, col: str) -> list:
@@ -70,7 +70,7 @@ def _null_safe_on(keys: Sequence[str], left: str, right: str) -> F.Column:
     return cond
 
 
-def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str, spread: int = 1) -> None:
+def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
     """Append the rows of ``batch`` whose key (NULL-safe) is not stored yet; one row per key.
 
     The set of partition values in a batch is small (for example the event days
@@ -84,7 +84,7 @@ def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], partition_
             parts = _partition_values(fresh, partition_col)
             stored = spark.read.parquet(path).where(in_values(partition_col, parts)).select(*keys)
             fresh = fresh.alias("n").join(stored.alias("s"), _null_safe_on(keys, "n", "s"), "left_anti")
-        _laid_out(fresh, partition_col, spread).write.mode("append").partitionBy(partition_col).parquet(path)
+        _laid_out(fresh, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     finally:
         cached.unpersist()
 
@@ -110,19 +110,15 @@ def merge_by_key(batch: DataFrame, path: str, key: Sequence[str], winner: Callab
             merged = checkpointed(bucketed(winner(stored.unionByName(incoming))))
         else:
             merged = bucketed(winner(incoming))
-        _laid_out(merged, bucket_col, 1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        _laid_out(merged, bucket_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             bucket_col).parquet(path)
     finally:
         incoming.unpersist()
 
 
-def refresh_partitions(rows: DataFrame, path: str, partition_col: str, spread: int = 1) -> None:
-    """Overwrite exactly the partitions present in ``rows`` with ``rows`` (others stay).
-
-    ``spread`` sets how many files each partition value is written as; raise it
-    when one value holds more than a few hundred megabytes.
-    """
-    _laid_out(rows, partition_col, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+def refresh_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite exactly the partitions present in ``rows`` with ``rows`` (others stay)."""
+    _laid_out(rows, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
 def replace_by_key(rows: DataFrame, path: str, key: Sequence[str], version: int, buckets: int = 64,
