@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from vitrine.config import DEFAULT, StudyConfig
 from vitrine.functions import month_key
@@ -48,18 +47,18 @@ def segment_current(products: DataFrame, history: DataFrame) -> DataFrame:
 def segment_transitions(history: DataFrame) -> DataFrame:
     """Count producers moving from one segment to another between consecutive calendar months.
 
-    Each producer has at most one snapshot per month, so the window per producer
-    is bounded by the number of months.
+    A pair is any snapshot of a producer together with any snapshot of the same
+    producer in the next calendar month. Snapshots are first counted per
+    (producer, month, segment); joining each month's counts to the next month's
+    and summing the products counts every pair without forming them, and the
+    join key carries the month, so a producer with many snapshots is spread over
+    its months.
     """
-    w = Window.partitionBy("user_id").orderBy("month_key")
     month_start = F.to_date(F.concat(F.col("month_key"), F.lit("-01")))
-    prev_start = F.to_date(F.concat(F.lag("month_key").over(w), F.lit("-01")))
-    pairs = history.select("user_id", "month_key", "segment").withColumns({
-        "_consecutive": F.add_months(prev_start, 1) == month_start,
-        "from_segment": F.lag("segment").over(w),
-    })
-    return (
-        pairs.where(F.col("_consecutive"))
-        .groupBy("from_segment", F.col("segment").alias("to_segment"))
-        .agg(F.count(F.lit(1)).alias("producers"))
-    )
+    counts = history.groupBy("user_id", month_start.alias("_start"), "segment").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select(F.col("user_id").alias("_u"), F.add_months("_start", 1).alias("_next"),
+                           F.col("segment").alias("from_segment"), F.col("_n").alias("_na"))
+    after = counts.select("user_id", "_start", F.col("segment").alias("to_segment"), F.col("_n").alias("_nb"))
+    pairs = before.join(after, (F.col("_u") == F.col("user_id")) & (F.col("_next") == F.col("_start")), "inner")
+    return pairs.groupBy("from_segment", "to_segment").agg(
+        F.sum(F.col("_na") * F.col("_nb")).cast("bigint").alias("producers"))
