@@ -6,7 +6,7 @@ from collections import Counter
 
 from tests.build import d, m, role, t, table
 from vitrine.operators import buyers, catalog, engagement, purchases, revenue, segments
-from vitrine.plans import extracts
+from vitrine.plans import extracts, reports
 
 IN = "2021-08-01 10:00:00"
 
@@ -240,3 +240,25 @@ def test_account_created_later_on_the_order_day_is_not_later(spark):
         {"user_id": 2, "user_bucket": 2, "created_at": t("2021-08-02 01:00:00"), "created_date": d("2021-08-02")},
     ])
     assert [r.purchase_id for r in purchases.accounts_created_after_order(p, a).collect()] == [2]
+
+
+def test_time_to_second_purchase_ranks_ties_by_id_and_ignores_copies(spark):
+    def buy(pid, buyer, ordered):
+        return {"purchase_id": pid, "buyer_id": buyer, "buyer_bucket": buyer % 10, "ordered_at": t(ordered),
+                "released_at": t(ordered), "order_date": d(ordered[:10])}
+
+    p = table(spark, "purchases", [
+        buy(1, 1, "2021-08-01 10:00:00"), buy(2, 1, "2021-08-01 10:00:00"), buy(3, 1, "2021-08-20 10:00:00"),
+        buy(4, 2, "2021-08-03 23:00:00"), buy(4, 2, "2021-08-03 23:00:00"), buy(5, 2, "2021-08-13 01:00:00"),
+        buy(6, 3, "2021-09-05 10:00:00"),
+        buy(7, 4, "2021-08-02 10:00:00"), buy(8, 4, "2021-08-30 10:00:00"),
+    ])
+    a = table(spark, "accounts", [
+        {"user_id": u, "user_bucket": u % 10, "created_at": t("2021-07-15 00:00:00")} for u in (1, 2, 3)
+    ] + [{"user_id": 4, "user_bucket": 4, "created_at": t("2021-06-01 00:00:00")}])
+    got = {r.cohort_month: r for r in reports.time_to_second_purchase(p, a).collect()}
+    assert set(got) == {"2021-08", "2021-09"}
+    aug = got["2021-08"]
+    assert (aug.buyers, aug.repeat_buyers, aug.median_days_to_second, aug.mean_days_to_second) == (2, 2, 5.0, 5.0)
+    sep = got["2021-09"]
+    assert (sep.buyers, sep.repeat_buyers, sep.median_days_to_second) == (1, 0, None)

@@ -319,6 +319,11 @@ def cohort_value_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cohort_value_curve(*_t(spark, tables_dir, "purchases", "accounts", "exchange_rates"))
 
 
+def time_to_second_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New buyers who buy again and the days until their second purchase, per first-order cohort month."""
+    return reports.time_to_second_purchase(*_t(spark, tables_dir, "purchases", "accounts"))
+
+
 def coupon_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.coupon_usage_summary(*_t(spark, tables_dir, "purchases", "coupons"))
 

@@ -174,6 +174,49 @@ def cohort_value_curve(purchases: DataFrame, accounts: DataFrame, rates: DataFra
     ).withColumn("active_share", F.col("active_buyers") / F.col("cohort_buyers"))
 
 
+def time_to_second_purchase(purchases: DataFrame, accounts: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """How soon new buyers buy again, per month of their first in-window order.
+
+    One row per cohort month: cohort buyers, buyers with a second in-window
+    purchase, their share, and the 25th, 50th, 75th and 90th percentiles and the
+    mean of the whole days from the first order to the second (linear
+    interpolation between ranks; NULL when nobody bought again). Orders are
+    ranked by order time, ties by the smaller purchase id.
+
+    Only each buyer's first two purchases are needed: the rank filter lets Spark
+    keep at most two rows per buyer in every map task before the shuffle, so a
+    buyer with a large share of purchases sends a handful of rows. Day gaps are
+    whole days bounded by the window, so the exact percentiles hold at most one
+    count per distinct gap in memory, whatever the cohort size.
+    """
+    base = new_buyer_cohort(window_purchases(purchases.select("purchase_id", "buyer_id", "buyer_bucket", "ordered_at",
+                                                              "released_at"), cfg), accounts, cfg, keep=())
+    first_two = Window.partitionBy("buyer_id").orderBy(F.col("ordered_at").asc(), F.col("purchase_id").asc())
+    ranked = base.select("buyer_id", "ordered_at", F.row_number().over(first_two).alias("_rank")).where(
+        F.col("_rank") <= 2)
+    per_buyer = ranked.groupBy("buyer_id").agg(
+        F.min(F.when(F.col("_rank") == 1, F.col("ordered_at"))).alias("_first"),
+        F.min(F.when(F.col("_rank") == 2, F.col("ordered_at"))).alias("_second"),
+    ).select(
+        F.date_format("_first", "yyyy-MM").alias("cohort_month"),
+        F.datediff(F.to_date("_second"), F.to_date("_first")).alias("_days"),
+    )
+    levels = [0.25, 0.5, 0.75, 0.9]
+    out = per_buyer.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count("_days").alias("repeat_buyers"),
+        F.percentile(F.col("_days"), levels).alias("_q"),
+        F.avg("_days").alias("mean_days_to_second"),
+    )
+    return out.select(
+        "cohort_month", "buyers", "repeat_buyers",
+        (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share"),
+        *[F.col("_q")[i].alias(name) for i, name in enumerate(
+            ["p25_days_to_second", "median_days_to_second", "p75_days_to_second", "p90_days_to_second"])],
+        "mean_days_to_second",
+    )
+
+
 def coupon_usage_summary(purchases: DataFrame, coupons: DataFrame) -> DataFrame:
     """Per used coupon: distinct purchases, distinct buyers and the stated discount times purchases."""
     base = distinct_purchases(purchases.where(F.col("extra_info.coupon_id").isNotNull()).select(
