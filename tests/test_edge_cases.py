@@ -262,3 +262,37 @@ def test_time_to_second_purchase_ranks_ties_by_id_and_ignores_copies(spark):
     assert (aug.buyers, aug.repeat_buyers, aug.median_days_to_second, aug.mean_days_to_second) == (2, 2, 5.0, 5.0)
     sep = got["2021-09"]
     assert (sep.buyers, sep.repeat_buyers, sep.median_days_to_second) == (1, 0, None)
+
+
+def test_second_purchase_destination_labels(spark):
+    def buy(pid, buyer, item, ordered):
+        return {"purchase_id": pid, "buyer_id": buyer, "buyer_bucket": buyer % 10, "item_id": item,
+                "item_bucket": item % 10, "ordered_at": t(ordered), "released_at": t(ordered),
+                "order_date": d(ordered[:10])}
+
+    p = table(spark, "purchases", [
+        buy(1, 1, 11, "2021-08-01 10:00:00"), buy(2, 1, 11, "2021-08-05 10:00:00"),
+        buy(3, 2, 11, "2021-08-01 10:00:00"), buy(4, 2, 12, "2021-08-01 10:00:00"),
+        buy(5, 3, 11, "2021-08-01 10:00:00"), buy(6, 3, 13, "2021-08-09 10:00:00"),
+        buy(7, 3, 11, "2021-08-10 10:00:00"),
+        buy(8, 4, 99, "2021-08-01 10:00:00"), buy(9, 4, 11, "2021-08-02 10:00:00"),
+        buy(10, 5, 12, "2021-08-01 10:00:00"),
+    ])
+    items = table(spark, "product_items", [
+        {"item_id": i, "item_bucket": i % 10, "product_id": prod, "product_bucket": prod % 10, "offer_code": "x"}
+        for i, prod in ((11, 101), (12, 102), (13, 103))])
+    products = table(spark, "products", [
+        {"product_id": 101, "product_bucket": 1, "producer_id": 7, "producer_bucket": 7, "format_id": 1},
+        {"product_id": 102, "product_bucket": 2, "producer_id": 7, "producer_bucket": 7, "format_id": 8},
+        {"product_id": 103, "product_bucket": 3, "producer_id": 8, "producer_bucket": 8, "format_id": 1},
+    ])
+    a = table(spark, "accounts", [{"user_id": u, "user_bucket": u % 10, "created_at": t("2021-07-15 00:00:00")}
+                                  for u in range(1, 6)])
+    got = {(r.first_format, r.destination): (r.buyers, r.share_of_format)
+           for r in reports.second_purchase_destination(p, items, products, a).collect()}
+    ebook = "E-books, Documents"
+    assert got == {
+        (ebook, "same_product"): (1, 1 / 3), (ebook, "same_producer"): (1, 1 / 3),
+        (ebook, "other_producer"): (1, 1 / 3), ("unknown", "unknown"): (1, 1.0),
+        ("Online Courses, Members Site, Signature Services", "none"): (1, 1.0),
+    }

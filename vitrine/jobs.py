@@ -324,6 +324,12 @@ def time_to_second_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.time_to_second_purchase(*_t(spark, tables_dir, "purchases", "accounts"))
 
 
+def second_purchase_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New buyers by format of their first purchase and where their second purchase went."""
+    return reports.second_purchase_destination(*_t(spark, tables_dir, "purchases", "product_items", "products",
+                                                   "accounts"))
+
+
 def coupon_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.coupon_usage_summary(*_t(spark, tables_dir, "purchases", "coupons"))
 

@@ -17,6 +17,7 @@ from vitrine.operators.buyers import classify_buyers
 from vitrine.operators.purchases import (
     cohort_purchases,
     distinct_purchases,
+    item_products,
     new_buyer_cohort,
     purchase_products,
     window_purchases,
@@ -217,6 +218,58 @@ def time_to_second_purchase(purchases: DataFrame, accounts: DataFrame, cfg: Stud
     )
 
 
+def second_purchase_destination(purchases: DataFrame, items: DataFrame, products: DataFrame, accounts: DataFrame,
+                                cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Where new buyers' second in-window purchase goes, per format of their first purchase.
+
+    Each new buyer gets one destination: ``none`` (no second in-window purchase),
+    ``same_product``, ``same_producer`` (another product of the first purchase's
+    producer), ``other_producer``, or ``unknown`` when a purchase's product, or
+    the producer needed to tell the last two apart, cannot be resolved. One row
+    per (first-purchase format label, ``unknown`` when unresolved, destination):
+    buyers and their share of the format's new buyers. Orders are ranked by
+    order time, ties by the smaller purchase id.
+
+    As in :func:`time_to_second_purchase`, the rank filter keeps at most two rows
+    per buyer and map task before the shuffle; only those rows are resolved to
+    products.
+    """
+    base = new_buyer_cohort(window_purchases(purchases.select(
+        "purchase_id", "buyer_id", "buyer_bucket", "item_id", "item_bucket", "ordered_at", "released_at"), cfg),
+        accounts, cfg, keep=())
+    first_two = Window.partitionBy("buyer_id").orderBy(F.col("ordered_at").asc(), F.col("purchase_id").asc())
+    ranked = base.select("buyer_id", "item_id", "item_bucket", F.row_number().over(first_two).alias("_rank")).where(
+        F.col("_rank") <= 2)
+    resolved = item_products(items, products).select(
+        F.col("item_id").alias("_iid"), F.col("item_bucket").alias("_ibk"), "product_id", "producer_id", "format_id")
+    placed = ranked.join(resolved, (F.col("item_id") == F.col("_iid")) & (F.col("item_bucket") == F.col("_ibk")),
+                         "left")
+
+    def at(rank: int, col: str) -> F.Column:
+        return F.max(F.when(F.col("_rank") == rank, F.col(col)))
+
+    per_buyer = placed.groupBy("buyer_id").agg(
+        F.max(F.col("_rank") == 2).alias("_has_second"),
+        at(1, "product_id").alias("_p1"), at(2, "product_id").alias("_p2"),
+        at(1, "producer_id").alias("_o1"), at(2, "producer_id").alias("_o2"),
+        at(1, "format_id").alias("_f1"),
+    )
+    destination = (
+        F.when(~F.col("_has_second"), F.lit("none"))
+        .when(F.col("_p1").isNull() | F.col("_p2").isNull(), F.lit("unknown"))
+        .when(F.col("_p1") == F.col("_p2"), F.lit("same_product"))
+        .when(F.col("_o1").isNull() | F.col("_o2").isNull(), F.lit("unknown"))
+        .when(F.col("_o1") == F.col("_o2"), F.lit("same_producer"))
+        .otherwise(F.lit("other_producer"))
+    )
+    counts = per_buyer.groupBy(
+        F.coalesce(format_label(F.col("_f1"), cfg.format_labels), F.lit("unknown")).alias("first_format"),
+        destination.alias("destination"),
+    ).agg(F.count(F.lit(1)).alias("buyers"))
+    return counts.withColumn(
+        "share_of_format", F.col("buyers") / F.sum("buyers").over(Window.partitionBy("first_format")))
+
+
 def coupon_usage_summary(purchases: DataFrame, coupons: DataFrame) -> DataFrame:
     """Per used coupon: distinct purchases, distinct buyers and the stated discount times purchases."""
     base = distinct_purchases(purchases.where(F.col("extra_info.coupon_id").isNotNull()).select(
