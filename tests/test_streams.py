@@ -109,3 +109,27 @@ def test_hourly_stream_restart(spark, events_feed):
                       F.coalesce("device_name", F.lit("Others")).alias("d")).agg(
         F.countDistinct("event_id"), F.countDistinct("transaction_code"))
     assert _rows(got) == _rows(want)
+
+
+def test_range_bucketed_merge_rewrites_only_touched_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from vitrine.plans.maintenance import merge_purchase_versions, read_current_state
+
+    history = load_table(spark, str(data_root() / "sf0.01"), "purchase_history")
+    target = str(Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "state")
+    pieces = [history.where(F.pmod(F.xxhash64("updated_at"), F.lit(4)) == i) for i in range(4)]
+    for i in (2, 0, 3, 1, 2):
+        merge_purchase_versions(pieces[i], target, ids_per_bucket=5000)
+    assert _rows(read_current_state(spark, target)) == _rows(purchase_current_state(history))
+
+    ranges = sorted(p.name for p in Path(target).glob("key_bucket=*"))
+    assert len(ranges) > 1
+    before = {r: sorted(f.name for f in (Path(target) / r).glob("*.parquet")) for r in ranges}
+    lowest = history.agg(F.min("purchase_id")).first()[0]
+    merge_purchase_versions(history.where(F.col("purchase_id") < lowest + 5000 - lowest % 5000), target,
+                            ids_per_bucket=5000)
+    after = {r: sorted(f.name for f in (Path(target) / r).glob("*.parquet")) for r in ranges}
+    changed = [r for r in ranges if before[r] != after[r]]
+    assert changed == [ranges[0]]
+    assert _rows(read_current_state(spark, target)) == _rows(purchase_current_state(history))

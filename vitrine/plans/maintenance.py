@@ -10,7 +10,7 @@ from vitrine.config import DEFAULT, StudyConfig
 from vitrine.functions import month_key, ts
 from vitrine.operators.history import STATE_COLUMNS, latest_versions
 from vitrine.plans.features import purchase_features
-from vitrine.plans.tables import merge_by_key, path_exists, refresh_partitions
+from vitrine.plans.tables import id_ranges, merge_by_key, path_exists, refresh_partitions
 from vitrine.sources import SCHEMAS, check_schema, load_table, table_path
 
 INGEST_COLUMNS = ["purchase_id", "buyer_id", "item_id", "transaction_code", "ordered_at", "released_at", "status",
@@ -47,14 +47,17 @@ def ingest_purchases(spark: SparkSession, tables_dir: str, output_dir: str) -> D
     return spark.read.parquet(f"{output_dir}/accepted").select(*INGEST_COLUMNS)
 
 
-def merge_purchase_versions(batch: DataFrame, target: str, buckets: int = 64) -> None:
+def merge_purchase_versions(batch: DataFrame, target: str, ids_per_bucket: int = 1_000_000) -> None:
     """Merge a batch of purchase versions into the current-state table at ``target``.
 
     A stored version is replaced only by one that wins under the current-state
     rule, so batches may arrive in any order and a replayed batch changes
-    nothing. Only the hash buckets the batch touches are rewritten.
+    nothing. The table is partitioned by purchase-id range (about one
+    well-sized file of state per million ids); only the ranges the batch
+    touches are rewritten.
     """
-    merge_by_key(batch.select(*STATE_COLUMNS), target, ["purchase_id"], latest_versions, buckets)
+    merge_by_key(batch.select(*STATE_COLUMNS), target, ["purchase_id"], latest_versions,
+                 bucket=id_ranges("purchase_id", ids_per_bucket))
 
 
 def read_current_state(spark: SparkSession, target: str) -> DataFrame:

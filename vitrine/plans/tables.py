@@ -89,18 +89,38 @@ def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], partition_
         cached.unpersist()
 
 
+def hash_buckets(key: Sequence[str], buckets: int) -> F.Column:
+    """Hash bucket of ``key`` among ``buckets``: even buckets for any key, but a batch of
+    scattered keys touches every bucket, so each merge rewrites the whole table."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("bigint")
+
+
+def id_ranges(col: str, ids_per_bucket: int) -> F.Column:
+    """Range bucket of an integer id: ``col`` div ``ids_per_bucket``, NULL ids in bucket -1.
+
+    Every bucket holds at most ``ids_per_bucket`` keys however large the table
+    grows, and when ids are issued in increasing order, updates of recent rows
+    touch only the newest buckets, so a merge rewrites a few buckets rather than
+    the table.
+    """
+    return F.coalesce(F.expr(f"`{col}` div {int(ids_per_bucket)}"), F.lit(-1)).cast("bigint")
+
+
 def merge_by_key(batch: DataFrame, path: str, key: Sequence[str], winner: Callable[[DataFrame], DataFrame],
-                 buckets: int = 64, bucket_col: str = "key_bucket") -> None:
+                 buckets: int = 64, bucket_col: str = "key_bucket", bucket: F.Column | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` keeping, per key, the row ``winner`` picks.
 
     ``winner`` maps rows to one row per key and must be idempotent and
     order-insensitive (a ``min``/``max``-style pick), so that batches may be
-    applied in any order and replayed.
+    applied in any order and replayed. The table is partitioned by ``bucket``,
+    an expression of the key columns (by default :func:`hash_buckets` of the key
+    among ``buckets``); only buckets the batch touches are read and rewritten.
     """
     spark = batch.sparkSession
+    bucket = hash_buckets(key, buckets) if bucket is None else bucket
 
     def bucketed(df: DataFrame) -> DataFrame:
-        return df.withColumn(bucket_col, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+        return df.withColumn(bucket_col, bucket)
 
     incoming = (batch.drop(bucket_col) if bucket_col in batch.columns else batch).persist()
     try:

@@ -27,6 +27,7 @@ from vitrine.operators.history import latest_versions
 from vitrine.operators.revenue import with_gmv
 from vitrine.plans.tables import (
     append_new_rows,
+    id_ranges,
     is_directory,
     merge_by_key,
     path_exists,
@@ -59,14 +60,16 @@ def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool, nam
 
 
 def purchase_state_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
-                          available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+                          available_now: bool = True, ids_per_bucket: int = 1_000_000) -> StreamingQuery:
     """Maintain the current state of every purchase from the purchase-history feed.
 
     Each micro-batch is merged by purchase id under the current-state rule; a
-    late version with a greater update time still wins.
+    late version with a greater update time still wins. The table is
+    partitioned by purchase-id range, so a batch of updates to recent purchases
+    rewrites only the newest ranges.
     """
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        merge_by_key(batch, output, ["purchase_id"], latest_versions, buckets)
+        merge_by_key(batch, output, ["purchase_id"], latest_versions, bucket=id_ranges("purchase_id", ids_per_bucket))
 
     feed = read_feed(spark, tables_dir, "purchase_history").select(
         "purchase_id", "transaction_code", "buyer_id", "status", "ordered_at", "released_at", "updated_at")
