@@ -133,3 +133,25 @@ def test_range_bucketed_merge_rewrites_only_touched_ranges(spark):
     changed = [r for r in ranges if before[r] != after[r]]
     assert changed == [ranges[0]]
     assert _rows(read_current_state(spark, target)) == _rows(purchase_current_state(history))
+
+
+def test_alert_stream_restart_matches_batch(spark):
+    import duckdb
+
+    scratch, pieces = _split_feed("purchase_history", 4)
+    feed = _feed_dir(scratch, "purchase_history")
+    out, ck = str(scratch / "out"), str(scratch / "ck")
+    tables = str(scratch / "tables")
+    _deliver(pieces[2:], feed)
+    streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
+    first = _rows(streams.read_output(spark, f"{out}/alerts", ["purchase_transaction", "buyer_count", "first_seen_at"]))
+    _deliver(pieces[:2], feed)
+    _deliver(pieces[2:3], feed, suffix="-again")
+    streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
+    got = _rows(streams.read_output(spark, f"{out}/alerts", ["purchase_transaction", "buyer_count", "first_seen_at"]))
+    src = data_root() / "sf0.01" / "purchase_history.parquet"
+    want = Counter(tuple(norm(x) for x in r) for r in duckdb.sql(
+        f"SELECT transaction_code, count(DISTINCT buyer_id), min(updated_at) FROM '{src}' "
+        "GROUP BY transaction_code HAVING count(DISTINCT buyer_id) >= 2").fetchall())
+    assert got == want
+    assert first and len(first) < len(got)

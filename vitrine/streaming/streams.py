@@ -27,12 +27,12 @@ from vitrine.operators.history import latest_versions
 from vitrine.operators.revenue import with_gmv
 from vitrine.plans.tables import (
     append_new_rows,
+    hash_buckets,
     id_ranges,
     is_directory,
     merge_by_key,
     path_exists,
     in_values,
-    refresh_partitions,
     replace_by_key,
 )
 from vitrine.sources import SCHEMAS, load_table, table_path
@@ -154,27 +154,45 @@ def _earliest_pair(rows: DataFrame) -> DataFrame:
     return rows.groupBy("transaction_code", "buyer_id").agg(F.min("first_seen_at").alias("first_seen_at"))
 
 
+def _strongest_alert(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("purchase_transaction").agg(
+        F.max("buyer_count").alias("buyer_count"), F.min("first_seen_at").alias("first_seen_at"))
+
+
 def shared_transaction_alerts_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
                                      available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Maintain alerts for transactions attached to two or more distinct buyers in purchase history.
 
-    (transaction, buyer) pairs with their first sighting are merged into
-    ``<output>/pairs``, hash-bucketed by transaction; the alerts of the buckets a
-    batch touches are recomputed into ``<output>/alerts``. A row with a NULL
-    buyer counts toward the first sighting but not toward the buyers.
+    Each micro-batch's (transaction, buyer) pairs with their earliest sighting
+    are appended to ``<output>/pairs``, hash-bucketed by transaction. Appending
+    is replay-safe: readers take each pair's earliest sighting and distinct
+    buyers, so a pair stored twice counts once. The stored pairs of the
+    transactions a batch touches (read from their buckets only) give those
+    transactions' buyer counts and first sightings, which are merged into
+    ``<output>/alerts`` keeping the larger count and earlier sighting. Writes
+    follow the batch and the alerts, never the whole pair store. A row with a
+    NULL buyer counts toward the first sighting but not toward the buyers.
     """
     pairs, alerts = f"{output}/pairs", f"{output}/alerts"
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         rows = _earliest_pair(batch.select("transaction_code", "buyer_id", F.col("updated_at").alias("first_seen_at")))
-        merge_by_key(rows, pairs, ["transaction_code"], _earliest_pair, buckets, "tx_bucket")
-        touched = [r[0] for r in rows.select(
-            F.pmod(F.xxhash64("transaction_code"), F.lit(buckets)).cast("int").alias("b")).distinct().collect()]
-        stored = spark.read.parquet(pairs).where(F.col("tx_bucket").isin(touched))
-        found = stored.groupBy("tx_bucket", "transaction_code").agg(
-            F.count("buyer_id").alias("buyer_count"), F.min("first_seen_at").alias("first_seen_at"),
-        ).select("tx_bucket", F.col("transaction_code").alias("purchase_transaction"), "buyer_count", "first_seen_at")
-        refresh_partitions(found.where(F.col("buyer_count") >= 2), alerts, "tx_bucket")
+        rows = rows.withColumn("tx_bucket", hash_buckets(["transaction_code"], buckets)).persist()
+        try:
+            touched = [r[0] for r in rows.select("tx_bucket").distinct().collect()]
+            if not touched:
+                return
+            rows.hint("rebalance", "tx_bucket").write.mode("append").partitionBy("tx_bucket").parquet(pairs)
+            batch_tx = rows.select(F.col("transaction_code").alias("_tx")).distinct()
+            stored = spark.read.parquet(pairs).where(F.col("tx_bucket").isin(touched)).join(
+                batch_tx, F.col("transaction_code").eqNullSafe(F.col("_tx")), "left_semi")
+            found = _earliest_pair(stored).groupBy("transaction_code").agg(
+                F.count("buyer_id").alias("buyer_count"), F.min("first_seen_at").alias("first_seen_at"),
+            ).where(F.col("buyer_count") >= 2).select(
+                F.col("transaction_code").alias("purchase_transaction"), "buyer_count", "first_seen_at")
+            merge_by_key(found, alerts, ["purchase_transaction"], _strongest_alert, buckets)
+        finally:
+            rows.unpersist()
 
     return _start(read_feed(spark, tables_dir, "purchase_history"), checkpoint, handle, available_now,
                   "shared_transaction_alerts")
