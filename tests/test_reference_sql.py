@@ -31,3 +31,21 @@ def test_query_matches_reference_sql(spark, sql_file, dataset):
     assert df.columns == cols
     got = rows_of_spark(df)
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_feature_rows_with_buyer_slots_compose_the_feature_and_slot_sql(spark, dataset):
+    tables_dir = str(data_root() / dataset)
+    if not Path(tables_dir).exists():
+        pytest.skip(f"no {dataset} tables")
+    root = Path(vitrine.__file__).parent
+    con = duck_views(tables_dir)
+    con.execute(f"CREATE VIEW f AS {(root / 'plans' / 'purchase_features.sql').read_text().rstrip().rstrip(';')}")
+    con.execute(f"CREATE VIEW s AS {(root / 'operators' / 'transaction_buyer_slots.sql').read_text().rstrip().rstrip(';')}")
+    slots = ", ".join(f"s.user{i}, s.user{i}_date" for i in range(1, 5))
+    sql = f"SELECT f.*, {slots} FROM f LEFT JOIN s ON s.purchase_transaction = f.purchase_transaction"
+    cols, expected = rows_of_duck(con, sql)
+    df = jobs.features_with_buyer_slots(spark, tables_dir)
+    assert df.columns == cols
+    got = rows_of_spark(df)
+    assert got == expected, diff(got, expected)
