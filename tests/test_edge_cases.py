@@ -296,3 +296,29 @@ def test_second_purchase_destination_labels(spark):
         (ebook, "other_producer"): (1, 1 / 3), ("unknown", "unknown"): (1, 1.0),
         ("Online Courses, Members Site, Signature Services", "none"): (1, 1.0),
     }
+
+
+def test_producer_buyer_retention_attributes_the_first_purchase(spark):
+    def buy(pid, buyer, item, ordered):
+        return {"purchase_id": pid, "buyer_id": buyer, "buyer_bucket": buyer % 10, "item_id": item,
+                "item_bucket": item % 10, "ordered_at": t(ordered), "released_at": t(ordered),
+                "order_date": d(ordered[:10])}
+
+    p = table(spark, "purchases", [
+        buy(1, 1, 11, "2021-08-01 10:00:00"), buy(2, 1, 11, "2021-08-05 10:00:00"), buy(3, 1, 12, "2021-08-06 10:00:00"),
+        buy(4, 2, 13, "2021-08-01 10:00:00"), buy(5, 2, 11, "2021-08-01 10:00:00"),
+        buy(6, 3, 99, "2021-08-01 10:00:00"), buy(7, 3, 11, "2021-08-02 10:00:00"),
+    ])
+    items = table(spark, "product_items", [
+        {"item_id": i, "item_bucket": i % 10, "product_id": prod, "product_bucket": prod % 10, "offer_code": "x"}
+        for i, prod in ((11, 101), (12, 102), (13, 103))])
+    products = table(spark, "products", [
+        {"product_id": 101, "product_bucket": 1, "producer_id": 7, "producer_bucket": 7},
+        {"product_id": 102, "product_bucket": 2, "producer_id": 7, "producer_bucket": 7},
+        {"product_id": 103, "product_bucket": 3, "producer_id": 8, "producer_bucket": 8},
+    ])
+    a = table(spark, "accounts", [{"user_id": u, "user_bucket": u % 10, "created_at": t("2021-07-15 00:00:00")}
+                                  for u in (1, 2, 3)])
+    got = {r.producer_id: (r.acquired_buyers, r.returning_buyers, r.repeat_purchases, r.return_rate)
+           for r in reports.producer_buyer_retention(p, items, products, a).collect()}
+    assert got == {7: (1, 1, 2, 1.0), 8: (1, 0, 0, 0.0)}

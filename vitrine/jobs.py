@@ -330,6 +330,12 @@ def second_purchase_destination(spark: SparkSession, tables_dir: str) -> DataFra
                                                    "accounts"))
 
 
+def producer_buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New buyers acquired per producer and how many bought from that producer again."""
+    return reports.producer_buyer_retention(*_t(spark, tables_dir, "purchases", "product_items", "products",
+                                                "accounts"))
+
+
 def coupon_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.coupon_usage_summary(*_t(spark, tables_dir, "purchases", "coupons"))
 

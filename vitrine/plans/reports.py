@@ -270,6 +270,43 @@ def second_purchase_destination(purchases: DataFrame, items: DataFrame, products
         "share_of_format", F.col("buyers") / F.sum("buyers").over(Window.partitionBy("first_format")))
 
 
+def producer_buyer_retention(purchases: DataFrame, items: DataFrame, products: DataFrame, accounts: DataFrame,
+                             cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """New buyers each producer acquired in the window and how many came back to it.
+
+    A producer acquires a new buyer when the buyer's first in-window purchase
+    (order time, ties by the smaller purchase id) is one of its products; a
+    first purchase whose product cannot be resolved acquires the buyer for
+    nobody. One row per acquiring producer: acquired buyers, those with another
+    in-window purchase of the same producer's products, those further purchases,
+    and the share of acquired buyers who came back.
+
+    Every step is an aggregate combined map-side (first purchase per buyer, then
+    purchases per buyer and producer), so a buyer or a producer with a large
+    share of purchases never gathers its rows in one task.
+    """
+    base = new_buyer_cohort(window_purchases(purchases.select(
+        "purchase_id", "buyer_id", "buyer_bucket", "item_id", "item_bucket", "ordered_at", "released_at"), cfg),
+        accounts, cfg, keep=())
+    resolved = item_products(items, products).select(
+        F.col("item_id").alias("_iid"), F.col("item_bucket").alias("_ibk"), "producer_id")
+    placed = base.join(resolved, (F.col("item_id") == F.col("_iid")) & (F.col("item_bucket") == F.col("_ibk")),
+                       "left")
+    first = placed.groupBy("buyer_id").agg(
+        F.min(F.struct("ordered_at", "purchase_id", "producer_id")).alias("_f")).select(
+        F.col("buyer_id").alias("_b"), F.col("_f.producer_id").alias("_p")).where(F.col("_p").isNotNull())
+    per_producer = placed.where(F.col("producer_id").isNotNull()).groupBy("buyer_id", "producer_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    kept = first.join(per_producer, (F.col("_b") == F.col("buyer_id")) & (F.col("_p") == F.col("producer_id")),
+                      "inner")
+    out = kept.groupBy("producer_id").agg(
+        F.count(F.lit(1)).alias("acquired_buyers"),
+        F.count(F.when(F.col("_n") >= 2, True)).alias("returning_buyers"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("repeat_purchases"),
+    )
+    return out.withColumn("return_rate", F.col("returning_buyers") / F.col("acquired_buyers"))
+
+
 def coupon_usage_summary(purchases: DataFrame, coupons: DataFrame) -> DataFrame:
     """Per used coupon: distinct purchases, distinct buyers and the stated discount times purchases."""
     base = distinct_purchases(purchases.where(F.col("extra_info.coupon_id").isNotNull()).select(
