@@ -72,3 +72,35 @@ def test_segment_transitions_count_every_pair_of_snapshots(spark):
     got = {(r.from_segment, r.to_segment): r.producers
            for r in segments.segment_transitions(table(spark, "segment_history", rows)).collect()}
     assert got == {("A", "A"): 2, ("A", None): 1, ("B", "A"): 1, ("B", None): 1}
+
+
+def test_partition_refresh_splits_a_hot_partition_value(spark):
+    import tempfile
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from vitrine.plans.tables import refresh_partitions
+
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "256k")
+    try:
+        # A third of the rows fall on one day; the others spread over twenty days.
+        rows = spark.range(300_000).select(
+            "id",
+            F.when(F.col("id") % 3 == 0, F.lit("2021-08-01"))
+            .otherwise(F.format_string("2021-09-%02d", (F.col("id") % 20 + 1).cast("int"))).alias("day"),
+            F.sha2(F.col("id").cast("string"), 256).alias("pad"),
+        )
+        out = str(Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "t")
+        refresh_partitions(rows, out, "day")
+        hot = list((Path(out) / "day=2021-08-01").glob("*.parquet"))
+        cold = list((Path(out) / "day=2021-09-07").glob("*.parquet"))
+        assert len(hot) > 1 and len(cold) >= 1
+        stored = spark.read.parquet(out)
+        assert stored.count() == 300_000
+        assert stored.select("id").distinct().count() == 300_000
+        assert stored.where(F.col("day") == "2021-08-01").count() == 100_000
+    finally:
+        spark.conf.set(setting, previous)
