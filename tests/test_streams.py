@@ -155,3 +155,32 @@ def test_alert_stream_restart_matches_batch(spark):
         "GROUP BY transaction_code HAVING count(DISTINCT buyer_id) >= 2").fetchall())
     assert got == want
     assert first and len(first) < len(got)
+
+
+def test_compacted_alert_pairs_keep_the_alerts(spark):
+    import duckdb
+
+    scratch, pieces = _split_feed("purchase_history", 3)
+    feed = _feed_dir(scratch, "purchase_history")
+    out, ck = str(scratch / "out"), str(scratch / "ck")
+    tables = str(scratch / "tables")
+    cols = ["purchase_transaction", "buyer_count", "first_seen_at"]
+    _deliver(pieces, feed)
+    streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
+    _deliver(pieces[:2], feed, suffix="-again")
+    streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
+    before = _rows(streams.read_output(spark, f"{out}/alerts", cols))
+    stored = spark.read.parquet(f"{out}/pairs")
+    distinct_pairs = stored.select("transaction_code", "buyer_id").distinct().count()
+    assert stored.count() > distinct_pairs
+
+    streams.compact_alert_pairs(spark, out)
+    assert spark.read.parquet(f"{out}/pairs").count() == distinct_pairs
+    _deliver(pieces[2:], feed, suffix="-late")
+    streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
+    after = _rows(streams.read_output(spark, f"{out}/alerts", cols))
+    src = data_root() / "sf0.01" / "purchase_history.parquet"
+    want = Counter(tuple(norm(x) for x in r) for r in duckdb.sql(
+        f"SELECT transaction_code, count(DISTINCT buyer_id), min(updated_at) FROM '{src}' "
+        "GROUP BY transaction_code HAVING count(DISTINCT buyer_id) >= 2").fetchall())
+    assert before == want and after == want

@@ -25,6 +25,7 @@ from vitrine.functions import in_window, ts
 from vitrine.operators.engagement import device_or_others
 from vitrine.operators.history import latest_versions
 from vitrine.operators.revenue import with_gmv
+from vitrine.plans.lineage import checkpointed
 from vitrine.plans.tables import (
     append_new_rows,
     hash_buckets,
@@ -33,6 +34,7 @@ from vitrine.plans.tables import (
     merge_by_key,
     path_exists,
     in_values,
+    refresh_partitions,
     replace_by_key,
 )
 from vitrine.sources import SCHEMAS, load_table, table_path
@@ -198,6 +200,22 @@ def shared_transaction_alerts_stream(spark: SparkSession, tables_dir: str, outpu
                   "shared_transaction_alerts")
 
 
+def compact_alert_pairs(spark: SparkSession, output: str, buckets: list[int] | None = None) -> None:
+    """Collapse the alert job's stored pairs to one row per (transaction, buyer) with its earliest sighting.
+
+    Appending keeps a pair once per batch it appeared in; compaction rewrites
+    the given buckets of ``<output>/pairs`` (all by default) without changing
+    any alert. The rows are checkpointed before the buckets they were read from
+    are overwritten. Run it while the alert stream is stopped.
+    """
+    stored = spark.read.parquet(f"{output}/pairs")
+    if buckets is not None:
+        stored = stored.where(F.col("tx_bucket").isin(buckets))
+    compacted = checkpointed(stored.groupBy("tx_bucket", "transaction_code", "buyer_id").agg(
+        F.min("first_seen_at").alias("first_seen_at")))
+    refresh_partitions(compacted, f"{output}/pairs", "tx_bucket")
+
+
 def purchase_device_events_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
                                   available_now: bool = True, cfg: StudyConfig = DEFAULT) -> StreamingQuery:
     """Maintain the distinct (event time, transaction, device) rows of in-window purchase transactions.
@@ -230,6 +248,6 @@ def read_output(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 
 __all__ = [
     "read_feed", "purchase_state_stream", "events_dedup_stream", "purchase_events_per_hour_stream",
-    "gmv_by_release_day_stream", "shared_transaction_alerts_stream", "purchase_device_events_stream",
-    "read_output",
+    "gmv_by_release_day_stream", "shared_transaction_alerts_stream", "compact_alert_pairs",
+    "purchase_device_events_stream", "read_output",
 ]
