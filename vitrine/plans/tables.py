@@ -106,6 +106,14 @@ def id_ranges(col: str, ids_per_bucket: int) -> F.Column:
     return F.coalesce(F.expr(f"`{col}` div {int(ids_per_bucket)}"), F.lit(-1)).cast("bigint")
 
 
+def month_buckets(col: str) -> F.Column:
+    """Calendar-month bucket of a date or timestamp column as ``yyyymm`` (NULL stays NULL).
+
+    For tables keyed by time: a batch of recent rows touches one or two months.
+    """
+    return (F.year(col) * 100 + F.month(col)).cast("bigint")
+
+
 def merge_by_key(batch: DataFrame, path: str, key: Sequence[str], winner: Callable[[DataFrame], DataFrame],
                  buckets: int = 64, bucket_col: str = "key_bucket", bucket: F.Column | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` keeping, per key, the row ``winner`` picks.
@@ -126,7 +134,7 @@ def merge_by_key(batch: DataFrame, path: str, key: Sequence[str], winner: Callab
     try:
         if path_exists(spark, path):
             touched = _partition_values(bucketed(incoming), bucket_col)
-            stored = spark.read.parquet(path).where(F.col(bucket_col).isin(touched)).drop(bucket_col)
+            stored = spark.read.parquet(path).where(in_values(bucket_col, touched)).drop(bucket_col)
             merged = checkpointed(bucketed(winner(stored.unionByName(incoming))))
         else:
             merged = bucketed(winner(incoming))
@@ -142,7 +150,7 @@ def refresh_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
 
 
 def replace_by_key(rows: DataFrame, path: str, key: Sequence[str], version: int, buckets: int = 64,
-                   bucket_col: str = "key_bucket") -> None:
+                   bucket_col: str = "key_bucket", bucket: F.Column | None = None) -> None:
     """Store ``rows`` as the newest version of their keys, replacing older stored rows of those keys.
 
     For aggregates recomputed from a maintained store: the newest computation of
@@ -154,4 +162,5 @@ def replace_by_key(rows: DataFrame, path: str, key: Sequence[str], version: int,
         pick = F.max(F.struct(F.col("_version"), *[F.col(c) for c in payload])).alias("_row")
         return df.groupBy(*key).agg(pick).select(*key, "_row._version", *[f"_row.{c}" for c in payload])
 
-    merge_by_key(rows.withColumn("_version", F.lit(version).cast("bigint")), path, key, newest, buckets, bucket_col)
+    merge_by_key(rows.withColumn("_version", F.lit(version).cast("bigint")), path, key, newest, buckets, bucket_col,
+                 bucket)

@@ -32,6 +32,7 @@ from vitrine.plans.tables import (
     id_ranges,
     is_directory,
     merge_by_key,
+    month_buckets,
     path_exists,
     in_values,
     refresh_partitions,
@@ -104,7 +105,8 @@ def purchase_events_per_hour_stream(spark: SparkSession, tables_dir: str, output
     Purchase events are stored once each (``<output>/events``, partitioned by
     day); the counts of the days a batch touches are recomputed from that store
     and replace those hours in ``<output>/hourly``, so a late event lands in its
-    own hour.
+    own hour. The hourly table is partitioned by month; a batch rewrites only
+    the months it touches.
     """
     store, hourly = f"{output}/events", f"{output}/hourly"
 
@@ -117,7 +119,8 @@ def purchase_events_per_hour_stream(spark: SparkSession, tables_dir: str, output
             return
         append_new_rows(rows, store, ["event_id"], "occurred_date")
         touched = spark.read.parquet(store).where(in_values("occurred_date", days))
-        replace_by_key(_hourly_counts(touched), hourly, ["hour_start", "device"], batch_id)
+        replace_by_key(_hourly_counts(touched), hourly, ["hour_start", "device"], batch_id,
+                       bucket=month_buckets("hour_start"))
 
     return _start(read_feed(spark, tables_dir, "customer_events"), checkpoint, handle, available_now,
                   "purchase_events_per_hour")
@@ -130,6 +133,8 @@ def gmv_by_release_day_stream(spark: SparkSession, tables_dir: str, output: str,
     Released purchases are stored once each (``<output>/purchases``, partitioned
     by release day); the days a batch touches are re-aggregated with the fixed
     exchange-rate table and replace those days in ``<output>/daily``.
+    The daily table is partitioned by month; a batch rewrites only the months it
+    touches.
     """
     rates = load_table(spark, tables_dir, "exchange_rates")
     store, daily = f"{output}/purchases", f"{output}/daily"
@@ -147,7 +152,7 @@ def gmv_by_release_day_stream(spark: SparkSession, tables_dir: str, output: str,
             F.sum("gmv_value_brl").cast("decimal(38,8)").alias("gmv_brl"),
             F.count(F.when(F.col("gmv_value_brl").isNull(), True)).alias("unpriced"),
         )
-        replace_by_key(agg, daily, ["release_date"], batch_id)
+        replace_by_key(agg, daily, ["release_date"], batch_id, bucket=month_buckets("release_date"))
 
     return _start(read_feed(spark, tables_dir, "purchases"), checkpoint, handle, available_now, "gmv_by_release_day")
 
