@@ -1,17 +1,24 @@
 """Operators that must stay exact when one key holds a large share of the rows.
 
-Each test builds a table where one key dominates, runs the operator and
-compares it with a brute-force count in plain Python.
+Each test builds a table where one key, partition value or bucket dominates or
+is NULL, runs the operator and compares it with a brute-force count or the
+exact expected rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import random
+import tempfile
 from collections import Counter
+from pathlib import Path
+
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.build import t, table
 from vitrine.operators import history, segments
+from vitrine.plans.tables import month_buckets, refresh_partitions, replace_by_key
 
 
 def _brute_transitions(rows: list[dict]) -> Counter:
@@ -75,13 +82,6 @@ def test_segment_transitions_count_every_pair_of_snapshots(spark):
 
 
 def test_partition_refresh_splits_a_hot_partition_value(spark):
-    import tempfile
-    from pathlib import Path
-
-    from pyspark.sql import functions as F
-
-    from vitrine.plans.tables import refresh_partitions
-
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     previous = spark.conf.get(setting)
     spark.conf.set(setting, "256k")
@@ -104,3 +104,20 @@ def test_partition_refresh_splits_a_hot_partition_value(spark):
         assert stored.where(F.col("day") == "2021-08-01").count() == 100_000
     finally:
         spark.conf.set(setting, previous)
+
+
+def test_keyed_replace_keeps_other_keys_of_a_null_bucket(spark):
+    schema = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("device", T.StringType()),
+                           T.StructField("events", T.LongType())])
+    path = str(Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "hourly")
+    key = ["hour_start", "device"]
+
+    def write(rows, version):
+        replace_by_key(spark.createDataFrame(rows, schema), path, key, version, bucket=month_buckets("hour_start"))
+
+    write([(None, "A", 1), (None, "B", 2), (t("2021-08-01 10:00:00"), "A", 3)], 0)
+    write([(None, "A", 5)], 1)
+    write([(t("2021-09-01 10:00:00"), "B", 7)], 2)
+    got = {(r.hour_start, r.device): r.events for r in spark.read.parquet(path).select(*key, "events").collect()}
+    assert got == {(None, "A"): 5, (None, "B"): 2, (t("2021-08-01 10:00:00"), "A"): 3,
+                   (t("2021-09-01 10:00:00"), "B"): 7}
