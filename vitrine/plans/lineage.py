@@ -3,41 +3,32 @@
 Iterative jobs cut their lineage with reliable checkpoints, and jobs that
 publish tables write them, under the folder the cluster names in
 ``spark.checkpoint.dir``. That folder must be shared storage visible to every
-executor; nothing here falls back to a machine-local folder.
+executor. A session that leaves it unset uses a folder inside its warehouse
+directory, which executors share as well; nothing here falls back to a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+def shared_root(spark: SparkSession) -> str:
+    """The session's shared folder for intermediate and published data."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running this job")
-        # A single-machine session has no shared storage to name; its own scratch folder serves.
-        configured = tempfile.mkdtemp(prefix="vitrine-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir().rstrip("/")
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and return it with its lineage cut."""
-    shared_dir(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
-    return f"{root.rstrip('/')}/vitrine-runs/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under the shared folder."""
+    return f"{shared_root(spark)}/vitrine-runs/{job}/{uuid.uuid4().hex}"
