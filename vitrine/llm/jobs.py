@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.llm import archives, mixing, sharding, tokens
+from vitrine.llm import (archives, contamination, languages, mixing, near_duplicates, neighbours, sharding, tokens,
+                         toxicity)
 from vitrine.plans.lineage import run_dir
 from vitrine.sources import table_path
 
@@ -15,6 +17,11 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _fold(folds: int) -> F.Column:
+    """Fixed fold of a document, from its id written in digits."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to web archives, read them back and report each record."""
     index = archives.write_archives(corpus_table(spark, tables_dir, "pages"), run_dir(spark, "page-archives"))
@@ -37,3 +44,36 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count every document's tokens under the 32k SentencePiece model in ``$TOKENIZER_DIR``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return tokens.count_tokens(corpus_table(spark, tables_dir, "documents"), model)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles are at least 85 % the same."""
+    return near_duplicates.near_duplicates(corpus_table(spark, tables_dir, "documents"), threshold=0.85)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors nearest to each fiftieth vector, among all others."""
+    vectors = corpus_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two of three folds; the third is held out."""
+    docs, labels = corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(_fold(3) != 1))
+    return docs.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"),
+                       toxicity.toxicity(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three of four folds; the last is held out."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    return languages.identify_languages(docs, docs.where(_fold(4) != 2)).select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "cross_entropy", "usual")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and where it is."""
+    return contamination.contaminated(corpus_table(spark, tables_dir, "documents"),
+                                      corpus_table(spark, tables_dir, "benchmark"))

@@ -67,9 +67,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     """Words the mix takes of each document (doc_id, text, source).
 
     Returns one row per document: doc_id, source, size, source_size, target (of
-    its source) and ``taken``, a whole multiple of ``size``: one for every full
-    epoch plus one if the document is in the sample that fills the rest of the
-    budget. The document at the edge of the budget is taken if at least half of
+    its source), ``copies`` and ``taken``, the words of all copies. A document
+    is copied once for every full epoch and once more if it is in the sample
+    that fills the rest of the budget. The document at the edge of the budget is taken if at least half of
     it fits, so a source misses its target by at most half a document.
 
     A NULL source is a source of its own, NULL texts have size 0 and take
@@ -89,5 +89,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     rest = F.col("target") - epochs * F.col("source_size")
     sampled = (F.col("_upto") - F.col("size") / 2 <= rest) & (rest > 0)
     return drawn.join(targets, "source_key").select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("size") * (epochs + sampled.cast("int"))).cast("bigint").alias("taken"))
+        "doc_id", "source", "size", "source_size", "target", (epochs + sampled.cast("int")).cast("int").alias("copies"),
+    ).withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3.0) -> DataFrame:
+    """The rows of ``docs``, with all their columns, as often as :func:`mix_sources` takes them.
+
+    Rows that repeat a doc_id, NULL included, are taken equally often.
+    """
+    mix = mix_sources(docs, weights, max_epochs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    return docs.join(mix.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

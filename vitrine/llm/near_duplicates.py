@@ -171,3 +171,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     return signed.select("doc_id", "n_shingles", "shingle_set").join(components, "shingle_set", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def deduplicated(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
+    """The rows of ``docs``, with all their columns, less those whose group has a smaller doc_id."""
+    return docs.join(near_duplicates(docs, threshold).where("NOT kept").select("doc_id").distinct(), "doc_id",
+                     "left_anti").select(*docs.columns)

@@ -70,3 +70,8 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     return with_running_total(placed, "shard", "_place", "doc_id", "_one", "_count").select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", (F.col("_count") - 1).alias("slot"),
         "grown_shard")
+
+
+def sharded(docs: DataFrame, shards: int = 40) -> DataFrame:
+    """The rows of ``docs`` with their ``shard``, which replaces a column of that name."""
+    return docs.withColumn("shard", shard_of(F.xxhash64("doc_id"), shards))
