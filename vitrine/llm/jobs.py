@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (archives, contamination, languages, mixing, near_duplicates, neighbours, sharding, tokens,
-                         toxicity)
+from vitrine.llm import (archives, contamination, languages, licences, mixing, near_duplicates, neighbours, sharding,
+                         tokens, toxicity)
 from vitrine.plans.lineage import run_dir
 from vitrine.sources import table_path
 
@@ -29,6 +29,11 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licences.find_licences(corpus_table(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2 and 1 in turn takes of each document."""
     return mixing.mix_sources(corpus_table(spark, tables_dir, "documents")).select(
