@@ -96,14 +96,10 @@ def estimated_similarity(a: F.Column, b: F.Column) -> F.Column:
     return 1 - differ / (MINIMA * (1 - 2.0 ** -KEPT_BITS))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (a, b) of documents whose full shingle sets reach the threshold."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = checkpointed(docs.join(ids, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, shingles array<long>"))
-    both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(100 * shared >= F.lit(round(100 * threshold)) * (F.size("a_set") + F.size("b_set") - shared)).select(
-        *pairs.columns)
+def reaches(threshold: float, a: F.Column, b: F.Column) -> F.Column:
+    """Whether the Jaccard similarity of two sets is at least ``threshold``, in whole per cent."""
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= F.lit(round(100 * threshold)) * (F.size(a) + F.size(b) - shared)
 
 
 def _groups(one_each: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
@@ -112,30 +108,36 @@ def _groups(one_each: DataFrame, docs: DataFrame, threshold: float) -> DataFrame
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("n")).where("n > 1")
     members = checkpointed(members.join(shared.drop("n"), "bucket"))
     likely = lambda a, b: estimated_similarity(a, b) >= threshold - ESTIMATE_MARGIN
+    sets = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _shingles, "doc_id long, shingles array<long>")
+    full = checkpointed(sets.join(one_each.select("doc_id", "bands", "bits"), "doc_id"))
 
     # Link each bucket's documents to its first one: this joins most of a group without forming its pairs.
-    bits = one_each.select("doc_id", "bits")
     stars = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    stars = stars.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b").where(
-        likely(F.col("a_bits"), F.col("b_bits"))).select("a", "b")
-    linked = checkpointed(connected_components(checkpointed(_confirmed(checkpointed(stars), docs, threshold))))
-
-    # Then compare those that share a bucket and are still apart. A pair counts in the first band it shares only.
+    bits = full.select("doc_id", "bits")
+    stars = checkpointed(stars.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b").where(
+        likely(F.col("a_bits"), F.col("b_bits"))).select("a", "b"))
+    shingles = full.select("doc_id", "shingles")
+    links = stars.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b").where(
+        reaches(threshold, F.col("a_set"), F.col("b_set"))).select("a", "b")
+    linked = checkpointed(connected_components(checkpointed(links)))
+
+    # Then compare those that share a bucket and are still apart. The full sets decide within the join, so only
+    # links leave it; a pair counts in the first band it shares.
     apart = members.join(linked.toDF("doc_id", "component"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     open_buckets = apart.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    a = checkpointed(apart.join(open_buckets.select("bucket"), "bucket", "left_semi").join(
-        one_each.select("doc_id", "n_shingles", "bands", "bits"), "doc_id"))
+    a = checkpointed(apart.join(open_buckets.select("bucket"), "bucket", "left_semi")).join(full, "doc_id")
     b = a.toDF(*[f"other_{c}" for c in a.columns])
-    pairs = a.join(b, (
+    bridges = a.join(b, (
         (F.col("bucket") == F.col("other_bucket")) & (F.col("component") < F.col("other_component"))
-        & (F.least("n_shingles", "other_n_shingles") >= threshold * F.greatest("n_shingles", "other_n_shingles"))
+        & (F.least(F.size("shingles"), F.size("other_shingles"))
+           >= threshold * F.greatest(F.size("shingles"), F.size("other_shingles")))
         & likely(F.col("bits"), F.col("other_bits"))
         & (F.array_intersect("bands", "other_bands")[0] == F.col("bucket"))
-    )).select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"), "component", "other_component")
-    bridges = _confirmed(checkpointed(pairs), docs, threshold)
-    joined = checkpointed(connected_components(checkpointed(
-        bridges.select(F.col("component").alias("a"), F.col("other_component").alias("b")).distinct())))
+        & reaches(threshold, F.col("shingles"), F.col("other_shingles"))
+    )).select(F.col("component").alias("a"), F.col("other_component").alias("b"))
+    joined = checkpointed(connected_components(checkpointed(bridges.distinct())))
     return linked.toDF("doc_id", "component").join(joined.toDF("component", "joined"), "component", "full").select(
         F.coalesce("doc_id", "component").alias("doc_id"), F.coalesce("joined", "component").alias("component"))
 
