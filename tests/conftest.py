@@ -10,7 +10,7 @@ import pytest
 
 TABLES = [
     "purchases", "purchase_history", "product_items", "products", "accounts", "commissions", "coupons",
-    "exchange_rates", "subscriptions", "segment_history", "customer_events", "enrollments",
+    "exchange_rates", "subscriptions", "segment_history", "customer_events", "enrollments", "affiliations",
 ]
 
 

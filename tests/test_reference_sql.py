@@ -34,18 +34,26 @@ def test_query_matches_reference_sql(spark, sql_file, dataset):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_feature_rows_with_buyer_slots_compose_the_feature_and_slot_sql(spark, dataset):
+def test_incremental_feature_table_equals_the_feature_sql(spark, dataset):
+    tables_dir = str(data_root() / dataset)
+    if not Path(tables_dir).exists():
+        pytest.skip(f"no {dataset} tables")
+    sql = (Path(vitrine.__file__).parent / "plans" / "purchase_features.sql").read_text()
+    cols, expected = rows_of_duck(duck_views(tables_dir), sql)
+    got = rows_of_spark(jobs.purchase_features_incremental(spark, tables_dir).select(*cols))
+    assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_feature_rows_with_buyer_slots_are_the_features_joined_with_the_slots(spark, dataset):
     tables_dir = str(data_root() / dataset)
     if not Path(tables_dir).exists():
         pytest.skip(f"no {dataset} tables")
-    root = Path(vitrine.__file__).parent
-    con = duck_views(tables_dir)
-    con.execute(f"CREATE VIEW f AS {(root / 'plans' / 'purchase_features.sql').read_text().rstrip().rstrip(';')}")
-    con.execute(f"CREATE VIEW s AS {(root / 'operators' / 'transaction_buyer_slots.sql').read_text().rstrip().rstrip(';')}")
-    slots = ", ".join(f"s.user{i}, s.user{i}_date" for i in range(1, 5))
-    sql = f"SELECT f.*, {slots} FROM f LEFT JOIN s ON s.purchase_transaction = f.purchase_transaction"
-    cols, expected = rows_of_duck(con, sql)
     df = jobs.features_with_buyer_slots(spark, tables_dir)
-    assert df.columns == cols
+    features, slots = jobs.purchase_features(spark, tables_dir), jobs.transaction_buyer_slots(spark, tables_dir)
+    added = [c for i in range(1, 5) for c in (f"user{i}", f"user{i}_date")]
+    expected = rows_of_spark(features.join(slots.select("purchase_transaction", *added), "purchase_transaction", "left")
+                             .select(*df.columns))
+    assert df.columns == features.columns + added
     got = rows_of_spark(df)
     assert got == expected, diff(got, expected)

@@ -261,6 +261,18 @@ def purchase_status_transitions(spark: SparkSession, tables_dir: str) -> DataFra
     return history.purchase_status_transitions(*_t(spark, tables_dir, "purchase_history"))
 
 
+def affiliated_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases whose affiliation is in the affiliation table."""
+    rows, affiliations = _t(spark, tables_dir, "purchases", "affiliations")
+    columns = ["purchase_id", "affiliation_id", "buyer_id", "transaction_code", "ordered_at", "status"]
+    return purchases.affiliated_purchases(purchases.distinct_purchases(rows.select(*columns)), affiliations)
+
+
+def purchase_history_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the purchase table and purchase history disagree."""
+    return history.purchase_history_reconciliation(*_t(spark, tables_dir, "purchases", "purchase_history"))
+
+
 def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.linked_account_groups(*_t(spark, tables_dir, "purchase_history"))
 

@@ -16,16 +16,18 @@ from vitrine.operators.revenue import gross_amount
 
 
 def approx_distinct_buyers_per_product(purchases: DataFrame, items: DataFrame, products: DataFrame,
-                                       rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per product reached by a purchase.
+                                       lg_config: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per product reached by a purchase.
 
-    ``rsd`` is the relative standard deviation of the estimate; the default 1%
-    keeps every product within 5% (five standard deviations). Copies of a
+    A sketch of size 2 ** ``lg_config`` has a relative standard deviation below
+    1%, which keeps every product within 5%. Small groups are counted from the
+    values themselves, exactly, and take little space. Copies of a
     purchase repeat its buyer, so they need no de-duplication for a distinct count.
     """
     base = purchase_products(purchases.select("purchase_id", "buyer_id", "item_id", "item_bucket"), items, products)
     return base.groupBy("product_id").agg(
-        F.approx_count_distinct("buyer_id", rsd).cast("double").alias("buyers_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("buyer_id", F.lit(lg_config))), F.lit(0)).cast("double").alias(
+            "buyers_estimate")
     )
 
 

@@ -85,6 +85,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("is_complete", T.BooleanType()), ("completed_at", _TS), ("joined_at", _TS),
         ("status", _STR), ("last_access_at", _TS),
     ),
+    "affiliations": _schema(
+        ("affiliation_id", _ID), ("affiliate_id", _ID), ("product_id", _ID), ("status", _STR),
+        ("commission_percent", _INT), ("created_at", _TS),
+    ),
 }
 
 

@@ -94,7 +94,7 @@ def events_dedup_stream(spark: SparkSession, tables_dir: str, output: str, check
 
 
 def _hourly_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy(F.date_trunc("hour", F.col("occurred_at")).alias("hour_start"), F.col("device")).agg(
+    return events.groupBy(F.date_trunc("hour", F.col("occurred_at")).cast("timestamp_ntz").alias("hour_start"), F.col("device")).agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("transaction_code").alias("transactions"))
 
 
