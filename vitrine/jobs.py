@@ -268,6 +268,13 @@ def affiliated_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.affiliated_purchases(purchases.distinct_purchases(rows.select(*columns)), affiliations)
 
 
+def new_buyers_with_older_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New buyers who are probably old customers: an older account is on the same transaction."""
+    rows, versions, accounts = _t(spark, tables_dir, "purchases", "purchase_history", "accounts")
+    cohort = purchases.new_buyer_cohort(purchases.window_purchases(rows), accounts)
+    return buyers.with_older_accounts(cohort, buyers.transaction_buyers(versions, accounts))
+
+
 def purchase_history_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the purchase table and purchase history disagree."""
     return history.purchase_history_reconciliation(*_t(spark, tables_dir, "purchases", "purchase_history"))

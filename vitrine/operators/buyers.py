@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitrine.config import DEFAULT, StudyConfig
-from vitrine.functions import buyer_type, first_of, in_window
+from vitrine.functions import buyer_type, first_of, in_window, ts
 from vitrine.operators.purchases import window_purchases
 
 
@@ -203,3 +203,21 @@ def distinct_purchases_nonnull_buyer(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.col("buyer_id").isNotNull()).select(
         "purchase_id", "buyer_id", "buyer_bucket", "ordered_at", "order_date"
     ).dropDuplicates(["purchase_id"])
+
+
+def with_older_accounts(cohort: DataFrame, attached: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Pairs of a new buyer and an account from before the cohort start that share a transaction.
+
+    ``cohort`` holds new buyers' purchases and ``attached`` the buyers of each
+    transaction (:func:`transaction_buyers`). Both are reduced to distinct
+    (transaction, account) rows first, so repeated purchases and versions don't
+    multiply in the join.
+    """
+    new = cohort.groupBy(F.col("transaction_code").alias("purchase_transaction"), "buyer_id").agg(
+        F.min("ordered_at").alias("_first"))
+    older = attached.where(F.col("user_creation_datetime") < ts(cfg.cohort_since)).select(
+        "purchase_transaction", F.col("user_buyer_id").alias("older_user_id"),
+        F.col("user_creation_datetime").alias("older_creation_datetime"))
+    return new.join(older, "purchase_transaction").groupBy(
+        F.col("buyer_id").alias("user_buyer_id"), "older_user_id", "older_creation_datetime").agg(
+        F.count("purchase_transaction").alias("shared_transactions"), F.min("_first").alias("first_shared_order"))
