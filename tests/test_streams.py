@@ -103,7 +103,9 @@ def test_hourly_stream_restart(spark, events_feed):
     _deliver(pieces[:1] + pieces[3:], feed)
     _deliver(pieces[1:2], feed, suffix="-redelivered")
     streams.purchase_events_per_hour_stream(spark, tables, out, ck).awaitTermination()
-    got = spark.read.parquet(f"{out}/hourly").select("hour_start", "device", "events", "transactions")
+    got = streams.latest_rows(spark, out, ["hour_start", "device"]).select("hour_start", "device", "events",
+                                                                           "transactions")
+    assert got.schema["hour_start"].dataType.typeName() == "timestamp_ntz"
     ev = load_table(spark, str(data_root() / "sf0.01"), "customer_events").where(F.col("event_type_id") == 4)
     want = ev.groupBy(F.date_trunc("hour", "occurred_at").alias("h"),
                       F.coalesce("device_name", F.lit("Others")).alias("d")).agg(
@@ -144,11 +146,11 @@ def test_alert_stream_restart_matches_batch(spark):
     tables = str(scratch / "tables")
     _deliver(pieces[2:], feed)
     streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
-    first = _rows(streams.read_output(spark, f"{out}/alerts", ["purchase_transaction", "buyer_count", "first_seen_at"]))
+    first = _rows(streams.latest_rows(spark, out, ["purchase_transaction"]))
     _deliver(pieces[:2], feed)
     _deliver(pieces[2:3], feed, suffix="-again")
     streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
-    got = _rows(streams.read_output(spark, f"{out}/alerts", ["purchase_transaction", "buyer_count", "first_seen_at"]))
+    got = _rows(streams.latest_rows(spark, out, ["purchase_transaction"]))
     src = data_root() / "sf0.01" / "purchase_history.parquet"
     want = Counter(tuple(norm(x) for x in r) for r in duckdb.sql(
         f"SELECT transaction_code, count(DISTINCT buyer_id), min(updated_at) FROM '{src}' "
@@ -157,30 +159,39 @@ def test_alert_stream_restart_matches_batch(spark):
     assert first and len(first) < len(got)
 
 
-def test_compacted_alert_pairs_keep_the_alerts(spark):
+def test_release_day_stream_restart(spark):
     import duckdb
 
-    scratch, pieces = _split_feed("purchase_history", 3)
-    feed = _feed_dir(scratch, "purchase_history")
-    out, ck = str(scratch / "out"), str(scratch / "ck")
-    tables = str(scratch / "tables")
-    cols = ["purchase_transaction", "buyer_count", "first_seen_at"]
-    _deliver(pieces, feed)
-    streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
-    _deliver(pieces[:2], feed, suffix="-again")
-    streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
-    before = _rows(streams.read_output(spark, f"{out}/alerts", cols))
-    stored = spark.read.parquet(f"{out}/pairs")
-    distinct_pairs = stored.select("transaction_code", "buyer_id").distinct().count()
-    assert stored.count() > distinct_pairs
-
-    streams.compact_alert_pairs(spark, out)
-    assert spark.read.parquet(f"{out}/pairs").count() == distinct_pairs
-    _deliver(pieces[2:], feed, suffix="-late")
-    streams.shared_transaction_alerts_stream(spark, tables, out, ck).awaitTermination()
-    after = _rows(streams.read_output(spark, f"{out}/alerts", cols))
-    src = data_root() / "sf0.01" / "purchase_history.parquet"
-    want = Counter(tuple(norm(x) for x in r) for r in duckdb.sql(
-        f"SELECT transaction_code, count(DISTINCT buyer_id), min(updated_at) FROM '{src}' "
-        "GROUP BY transaction_code HAVING count(DISTINCT buyer_id) >= 2").fetchall())
-    assert before == want and after == want
+    import vitrine
+
+    scratch, pieces = _split_feed("purchases", 4)
+    feed = _feed_dir(scratch, "purchases")
+    out, ck, tables = str(scratch / "out"), str(scratch / "ck"), str(scratch / "tables")
+    shutil.copy(data_root() / "sf0.01" / "exchange_rates.parquet", scratch / "tables" / "exchange_rates.parquet")
+    _deliver(pieces[2:], feed)
+    streams.gmv_by_release_day_stream(spark, tables, out, ck, files_per_batch=1).awaitTermination()
+    _deliver(pieces[:2], feed)
+    _deliver(pieces[2:3], feed, suffix="-again")
+    streams.gmv_by_release_day_stream(spark, tables, out, ck).awaitTermination()
+    sql = (Path(vitrine.__file__).parent / "streaming" / "gmv_by_release_day_stream.sql").read_text()
+    con = duckdb.connect()
+    for name in ("purchases", "exchange_rates"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_root() / 'sf0.01' / name}.parquet'")
+    want = Counter(tuple(norm(x) for x in r) for r in con.sql(sql).fetchall())
+    assert _rows(streams.latest_rows(spark, out, ["release_date"])) == want
+
+
+def test_device_event_stream_restart(spark, events_feed):
+    from vitrine import jobs
+
+    scratch, pieces = events_feed
+    feed = _feed_dir(scratch, "customer_events")
+    out, ck, tables = str(scratch / "out"), str(scratch / "ck"), str(scratch / "tables")
+    shutil.copy(data_root() / "sf0.01" / "purchases.parquet", scratch / "tables" / "purchases.parquet")
+    _deliver(pieces[2:], feed)
+    streams.purchase_device_events_stream(spark, tables, out, ck).awaitTermination()
+    _deliver(pieces[:2], feed)
+    _deliver(pieces[2:3], feed, suffix="-again")
+    streams.purchase_device_events_stream(spark, tables, out, ck).awaitTermination()
+    want = jobs.purchase_device_events(spark, str(data_root() / "sf0.01"))
+    assert _rows(spark.read.parquet(out)) == _rows(want)

@@ -419,13 +419,17 @@ def purchase_features_incremental(spark: SparkSession, tables_dir: str) -> DataF
     return refresh_purchase_features(spark, tables_dir, target).select(*FEATURE_COLUMNS)
 
 
-def _stream_to_table(spark: SparkSession, tables_dir: str, job, name: str, table: str, columns: list[str]) -> DataFrame:
+def _stream_to_table(spark: SparkSession, tables_dir: str, job, columns: list[str],
+                     key: list[str] | None = None) -> DataFrame:
+    """Run ``job`` over all files present; with ``key`` its output holds totals, of which the newest per key count."""
     from vitrine.plans.lineage import run_dir
-    from vitrine.streaming.streams import read_output
+    from vitrine.streaming.streams import latest_rows, read_output
 
-    root = run_dir(spark, name)
+    root = run_dir(spark, job.__name__)
     job(spark, tables_dir, f"{root}/output", f"{root}/checkpoint", available_now=True).awaitTermination()
-    return read_output(spark, f"{root}/output{table}", columns)
+    if key:
+        return latest_rows(spark, f"{root}/output", key).select(*columns)
+    return read_output(spark, f"{root}/output", columns)
 
 
 def purchase_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,8 +437,7 @@ def purchase_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vitrine.operators.history import STATE_COLUMNS
     from vitrine.streaming import streams
 
-    return _stream_to_table(spark, tables_dir, streams.purchase_state_stream, "purchase_state_stream", "",
-                            STATE_COLUMNS)
+    return _stream_to_table(spark, tables_dir, streams.purchase_state_stream, STATE_COLUMNS)
 
 
 def events_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,7 +445,7 @@ def events_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vitrine.sources import SCHEMAS
     from vitrine.streaming import streams
 
-    return _stream_to_table(spark, tables_dir, streams.events_dedup_stream, "events_dedup_stream", "",
+    return _stream_to_table(spark, tables_dir, streams.events_dedup_stream,
                             SCHEMAS["customer_events"].names)
 
 
@@ -451,16 +454,15 @@ def purchase_events_per_hour_stream(spark: SparkSession, tables_dir: str) -> Dat
     from vitrine.streaming import streams
 
     return _stream_to_table(spark, tables_dir, streams.purchase_events_per_hour_stream,
-                            "purchase_events_per_hour_stream", "/hourly",
-                            ["hour_start", "device", "events", "transactions"])
+                            ["hour_start", "device", "events", "transactions"], key=["hour_start", "device"])
 
 
 def gmv_by_release_day_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases, BRL GMV and unpriced purchases per release day, maintained by the streaming job."""
     from vitrine.streaming import streams
 
-    return _stream_to_table(spark, tables_dir, streams.gmv_by_release_day_stream, "gmv_by_release_day_stream",
-                            "/daily", ["release_date", "purchases", "gmv_brl", "unpriced"])
+    return _stream_to_table(spark, tables_dir, streams.gmv_by_release_day_stream,
+                            ["release_date", "purchases", "gmv_brl", "unpriced"], key=["release_date"])
 
 
 def shared_transaction_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,8 +470,7 @@ def shared_transaction_alerts_stream(spark: SparkSession, tables_dir: str) -> Da
     from vitrine.streaming import streams
 
     return _stream_to_table(spark, tables_dir, streams.shared_transaction_alerts_stream,
-                            "shared_transaction_alerts_stream", "/alerts",
-                            ["purchase_transaction", "buyer_count", "first_seen_at"])
+                            ["purchase_transaction", "buyer_count", "first_seen_at"], key=["purchase_transaction"])
 
 
 def purchase_device_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,7 +478,6 @@ def purchase_device_events_stream(spark: SparkSession, tables_dir: str) -> DataF
     from vitrine.streaming import streams
 
     return _stream_to_table(spark, tables_dir, streams.purchase_device_events_stream,
-                            "purchase_device_events_stream", "",
                             ["origin_datetime", "purchase_transaction", "device"])
 
 

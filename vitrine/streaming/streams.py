@@ -1,21 +1,31 @@
 """Streaming jobs over the purchase-history, checkout-event and purchase feeds.
 
-Each job reads its feed with ``spark.readStream`` (files in arrival order),
-keeps its progress in a checkpoint folder and writes every micro-batch with
-``foreachBatch`` into a maintained table (see :mod:`vitrine.plans.tables`).
-The table writes are idempotent, so a batch that is replayed after a failure or
-restart neither loses nor doubles rows. No state is kept in memory across
-batches beyond the source offsets: de-duplication and per-key state live in the
-output tables themselves and are read back only for the partitions or buckets a
-batch touches, so late rows, even days late, are folded in without watermarks
-that would drop them.
-
-Every job returns the started ``StreamingQuery``; pass ``available_now=True`` to
-process what is present and stop.
+Each job reads its feed with ``spark.readStream`` (files in arrival order) and
+keeps its progress in a checkpoint folder.
+
+* The counting jobs (events per hour, GMV per release day, shared-transaction
+  alerts) and the device events de-duplicate and aggregate with Spark's stateful
+  operators, so their state lives in the checkpoint too. A batch writes only the
+  rows whose totals it changed, and never reads the stored table back;
+  :func:`latest_rows` reads each key's newest row.
+* The purchase state and the event ingest merge every batch into a maintained
+  table (see :mod:`vitrine.plans.tables`) with idempotent writes.
+
+A late row counts however late it is. There is therefore no watermark, and the
+state keeps one small entry per distinct event, purchase or buyer seen: run the
+jobs with the RocksDB state store (:func:`vitrine.session.build_session` sets
+it), which keeps state on disk rather than in executor memory.
+
+Every job returns the started ``StreamingQuery``. Pass ``available_now=True`` to
+process what is present and stop, and ``files_per_batch`` to bound each batch,
+for example when a first run meets a long backlog.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,15 +38,10 @@ from vitrine.operators.revenue import with_gmv
 from vitrine.plans.lineage import checkpointed
 from vitrine.plans.tables import (
     append_new_rows,
-    hash_buckets,
     id_ranges,
     is_directory,
     merge_by_key,
-    month_buckets,
     path_exists,
-    in_values,
-    refresh_partitions,
-    replace_by_key,
 )
 from vitrine.sources import SCHEMAS, load_table, table_path
 
@@ -63,7 +68,8 @@ def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool, nam
 
 
 def purchase_state_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
-                          available_now: bool = True, ids_per_bucket: int = 1_000_000) -> StreamingQuery:
+                          available_now: bool = True, ids_per_bucket: int = 1_000_000,
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Maintain the current state of every purchase from the purchase-history feed.
 
     Each micro-batch is merged by purchase id under the current-state rule; a
@@ -74,13 +80,13 @@ def purchase_state_stream(spark: SparkSession, tables_dir: str, output: str, che
     def handle(batch: DataFrame, _batch_id: int) -> None:
         merge_by_key(batch, output, ["purchase_id"], latest_versions, bucket=id_ranges("purchase_id", ids_per_bucket))
 
-    feed = read_feed(spark, tables_dir, "purchase_history").select(
+    feed = read_feed(spark, tables_dir, "purchase_history", files_per_batch).select(
         "purchase_id", "transaction_code", "buyer_id", "status", "ordered_at", "released_at", "updated_at")
     return _start(feed, checkpoint, handle, available_now, "purchase_state")
 
 
 def events_dedup_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Append each checkout event once to an events table partitioned by occurrence date.
 
     Redelivered copies share the event id and occurrence time, so the stored-key
@@ -90,158 +96,123 @@ def events_dedup_stream(spark: SparkSession, tables_dir: str, output: str, check
         append_new_rows(batch.withColumn("occurred_date", F.to_date("occurred_at")), output, ["event_id"],
                         "occurred_date")
 
-    return _start(read_feed(spark, tables_dir, "customer_events"), checkpoint, handle, available_now, "events_dedup")
-
-
-def _hourly_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy(F.date_trunc("hour", F.col("occurred_at")).cast("timestamp_ntz").alias("hour_start"), F.col("device")).agg(
-        F.count(F.lit(1)).alias("events"), F.countDistinct("transaction_code").alias("transactions"))
+    return _start(read_feed(spark, tables_dir, "customer_events", files_per_batch), checkpoint, handle, available_now,
+                  "events_dedup")
 
 
-def purchase_events_per_hour_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
-                                    available_now: bool = True, cfg: StudyConfig = DEFAULT) -> StreamingQuery:
-    """Maintain distinct purchase events and transactions per hour and device.
+def _start_totals(totals: DataFrame, output: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    """Append the totals that each batch changed to ``output``, stamped with the time of writing.
 
-    Purchase events are stored once each (``<output>/events``, partitioned by
-    day); the counts of the days a batch touches are recomputed from that store
-    and replace those hours in ``<output>/hourly``, so a late event lands in its
-    own hour. The hourly table is partitioned by month; a batch rewrites only
-    the months it touches.
+    A batch replayed after a failure appends the same totals again, which readers of the newest row don't notice.
     """
-    store, hourly = f"{output}/events", f"{output}/hourly"
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        batch.withColumn("written_ns", F.lit(time.time_ns())).write.mode("append").parquet(output)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("event_type_id") == cfg.purchase_event_type).select(
-            "event_id", "transaction_code", device_or_others().alias("device"), "occurred_at",
-            F.to_date("occurred_at").alias("occurred_date"))
-        days = [r[0] for r in rows.select("occurred_date").distinct().collect()]
-        if not days:
-            return
-        append_new_rows(rows, store, ["event_id"], "occurred_date")
-        touched = spark.read.parquet(store).where(in_values("occurred_date", days))
-        replace_by_key(_hourly_counts(touched), hourly, ["hour_start", "device"], batch_id,
-                       bucket=month_buckets("hour_start"))
+    writer = totals.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.foreachBatch(handle).trigger(**trigger).start()
 
-    return _start(read_feed(spark, tables_dir, "customer_events"), checkpoint, handle, available_now,
-                  "purchase_events_per_hour")
 
+def latest_rows(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+    """The newest row of each key in a table of totals written by one of the counting jobs."""
+    rows = spark.read.parquet(path)
+    payload = [c for c in rows.columns if c not in key and c != "written_ns"]
+    newest = F.max(F.struct("written_ns", *payload)).alias("_row")
+    return rows.groupBy(*key).agg(newest).select(*key, *[f"_row.{c}" for c in payload])
 
-def gmv_by_release_day_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
-                              available_now: bool = True, cfg: StudyConfig = DEFAULT) -> StreamingQuery:
-    """Maintain purchases, BRL GMV and unpriced purchases per release day from the purchase feed.
 
-    Released purchases are stored once each (``<output>/purchases``, partitioned
-    by release day); the days a batch touches are re-aggregated with the fixed
-    exchange-rate table and replace those days in ``<output>/daily``.
-    The daily table is partitioned by month; a batch rewrites only the months it
-    touches.
-    """
-    rates = load_table(spark, tables_dir, "exchange_rates")
-    store, daily = f"{output}/purchases", f"{output}/daily"
+def _hour_start(col: str) -> F.Column:
+    """The hour a zone-less timestamp falls in, read from its text form so that no session time zone matters."""
+    return F.concat(F.substring(F.col(col).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("released_at").isNotNull()).select(
-            "purchase_id", "release_date", "currency", "total_value", "base_value", "costs")
-        days = [r[0] for r in rows.select("release_date").distinct().collect()]
-        if not days:
-            return
-        append_new_rows(rows, store, ["purchase_id"], "release_date")
-        touched = with_gmv(spark.read.parquet(store).where(in_values("release_date", days)), rates, cfg)
-        agg = touched.groupBy("release_date").agg(
-            F.count(F.lit(1)).alias("purchases"),
-            F.sum("gmv_value_brl").cast("decimal(38,8)").alias("gmv_brl"),
-            F.count(F.when(F.col("gmv_value_brl").isNull(), True)).alias("unpriced"),
-        )
-        replace_by_key(agg, daily, ["release_date"], batch_id, bucket=month_buckets("release_date"))
 
-    return _start(read_feed(spark, tables_dir, "purchases"), checkpoint, handle, available_now, "gmv_by_release_day")
+def purchase_events_per_hour_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
+                                    available_now: bool = True, cfg: StudyConfig = DEFAULT,
+                                    files_per_batch: int | None = None) -> StreamingQuery:
+    """Maintain distinct purchase events and transactions per hour and device.
 
+    Every event becomes two items of its hour and device, its event id and its
+    transaction. Repeated items are dropped, so counting the items of each kind
+    gives both distinct counts within one query. Read the totals with
+    ``latest_rows(spark, output, ["hour_start", "device"])``.
+    """
+    events = read_feed(spark, tables_dir, "customer_events", files_per_batch).where(
+        F.col("event_type_id") == cfg.purchase_event_type)
+    items = events.select(
+        _hour_start("occurred_at").alias("hour_start"), device_or_others().alias("device"),
+        F.explode(F.array(
+            F.struct(F.lit("event").alias("kind"), F.col("event_id").cast("string").alias("id")),
+            F.struct(F.lit("transaction").alias("kind"), F.col("transaction_code").alias("id")),
+        )).alias("item"),
+    ).select("hour_start", "device", "item.kind", "item.id").where(F.col("id").isNotNull())
+    totals = items.dropDuplicates(["hour_start", "device", "kind", "id"]).groupBy("hour_start", "device").agg(
+        F.count(F.when(F.col("kind") == "event", True)).alias("events"),
+        F.count(F.when(F.col("kind") == "transaction", True)).alias("transactions"))
+    return _start_totals(totals, output, checkpoint, available_now, "purchase_events_per_hour")
 
-def _earliest_pair(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("transaction_code", "buyer_id").agg(F.min("first_seen_at").alias("first_seen_at"))
 
+def gmv_by_release_day_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
+                              available_now: bool = True, cfg: StudyConfig = DEFAULT,
+                              files_per_batch: int | None = None) -> StreamingQuery:
+    """Maintain purchases, BRL GMV and unpriced purchases per release day from the purchase feed.
 
-def _strongest_alert(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy("purchase_transaction").agg(
-        F.max("buyer_count").alias("buyer_count"), F.min("first_seen_at").alias("first_seen_at"))
+    Each released purchase counts once and is priced with the fixed exchange-rate
+    table. Read the totals with ``latest_rows(spark, output, ["release_date"])``.
+    """
+    released = read_feed(spark, tables_dir, "purchases", files_per_batch).where(F.col("released_at").isNotNull()).select(
+        "purchase_id", "release_date", "currency", "total_value", "base_value", "costs")
+    priced = with_gmv(released.dropDuplicates(["purchase_id"]), load_table(spark, tables_dir, "exchange_rates"), cfg)
+    totals = priced.groupBy("release_date").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum("gmv_value_brl").cast("decimal(38,8)").alias("gmv_brl"),
+        F.count(F.when(F.col("gmv_value_brl").isNull(), True)).alias("unpriced"),
+    )
+    return _start_totals(totals, output, checkpoint, available_now, "gmv_by_release_day")
 
 
 def shared_transaction_alerts_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
-                                     available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+                                     available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Maintain alerts for transactions attached to two or more distinct buyers in purchase history.
 
-    Each micro-batch's (transaction, buyer) pairs with their earliest sighting
-    are appended to ``<output>/pairs``, hash-bucketed by transaction. Appending
-    is replay-safe: readers take each pair's earliest sighting and distinct
-    buyers, so a pair stored twice counts once. The stored pairs of the
-    transactions a batch touches (read from their buckets only) give those
-    transactions' buyer counts and first sightings, which are merged into
-    ``<output>/alerts`` keeping the larger count and earlier sighting. Writes
-    follow the batch and the alerts, never the whole pair store. A row with a
-    NULL buyer counts toward the first sighting but not toward the buyers.
-    """
-    pairs, alerts = f"{output}/pairs", f"{output}/alerts"
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        rows = _earliest_pair(batch.select("transaction_code", "buyer_id", F.col("updated_at").alias("first_seen_at")))
-        rows = rows.withColumn("tx_bucket", hash_buckets(["transaction_code"], buckets)).persist()
-        try:
-            touched = [r[0] for r in rows.select("tx_bucket").distinct().collect()]
-            if not touched:
-                return
-            rows.hint("rebalance", "tx_bucket").write.mode("append").partitionBy("tx_bucket").parquet(pairs)
-            batch_tx = rows.select(F.col("transaction_code").alias("_tx")).distinct()
-            stored = spark.read.parquet(pairs).where(F.col("tx_bucket").isin(touched)).join(
-                batch_tx, F.col("transaction_code").eqNullSafe(F.col("_tx")), "left_semi")
-            found = _earliest_pair(stored).groupBy("transaction_code").agg(
-                F.count("buyer_id").alias("buyer_count"), F.min("first_seen_at").alias("first_seen_at"),
-            ).where(F.col("buyer_count") >= 2).select(
-                F.col("transaction_code").alias("purchase_transaction"), "buyer_count", "first_seen_at")
-            merge_by_key(found, alerts, ["purchase_transaction"], _strongest_alert, buckets)
-        finally:
-            rows.unpersist()
-
-    return _start(read_feed(spark, tables_dir, "purchase_history"), checkpoint, handle, available_now,
-                  "shared_transaction_alerts")
-
-
-def compact_alert_pairs(spark: SparkSession, output: str, buckets: list[int] | None = None) -> None:
-    """Collapse the alert job's stored pairs to one row per (transaction, buyer) with its earliest sighting.
-
-    Appending keeps a pair once per batch it appeared in; compaction rewrites
-    the given buckets of ``<output>/pairs`` (all by default) without changing
-    any alert. The rows are checkpointed before the buckets they were read from
-    are overwritten. Run it while the alert stream is stopped.
+    Every history row becomes two items of its transaction, its buyer and its
+    update time. Repeated items are dropped; the buyers left are counted and the
+    earliest time is the first sighting. A row with a NULL buyer counts toward
+    the first sighting but not toward the buyers. Read the alerts with
+    ``latest_rows(spark, output, ["purchase_transaction"])``.
     """
-    stored = spark.read.parquet(f"{output}/pairs")
-    if buckets is not None:
-        stored = stored.where(F.col("tx_bucket").isin(buckets))
-    compacted = checkpointed(stored.groupBy("tx_bucket", "transaction_code", "buyer_id").agg(
-        F.min("first_seen_at").alias("first_seen_at")))
-    refresh_partitions(compacted, f"{output}/pairs", "tx_bucket")
+    history = read_feed(spark, tables_dir, "purchase_history", files_per_batch)
+    no_time, no_buyer = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint")
+    items = history.select(F.col("transaction_code").alias("purchase_transaction"), F.explode(F.array(
+        F.struct(F.col("buyer_id").alias("buyer_id"), no_time.alias("seen_at")),
+        F.struct(no_buyer.alias("buyer_id"), F.col("updated_at").alias("seen_at")),
+    )).alias("item")).select("purchase_transaction", "item.*")
+    alerts = items.dropDuplicates(["purchase_transaction", "buyer_id", "seen_at"]).groupBy("purchase_transaction").agg(
+        F.count("buyer_id").alias("buyer_count"), F.min("seen_at").alias("first_seen_at"),
+    ).where(F.col("buyer_count") >= 2)
+    return _start_totals(alerts, output, checkpoint, available_now, "shared_transaction_alerts")
 
 
 def purchase_device_events_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
-                                  available_now: bool = True, cfg: StudyConfig = DEFAULT) -> StreamingQuery:
-    """Maintain the distinct (event time, transaction, device) rows of in-window purchase transactions.
+                                  available_now: bool = True, cfg: StudyConfig = DEFAULT,
+                                  files_per_batch: int | None = None) -> StreamingQuery:
+    """Append each distinct (event time, transaction, device) row of in-window purchase transactions once.
 
-    The event feed is joined with the fixed purchase table's in-window
-    transactions (a stream-static semi-join) and each distinct row is appended once.
+    The in-window transactions of the fixed purchase table are computed and
+    stored when the stream starts, so a batch only joins with them. Rows go to a
+    Parquet table through Spark's own file sink, which commits each batch once.
     """
-    tx = load_table(spark, tables_dir, "purchases").where(in_window(cfg)).select(
-        F.col("transaction_code").alias("_tx")).distinct()
+    tx = checkpointed(load_table(spark, tables_dir, "purchases").where(in_window(cfg)).select(
+        F.col("transaction_code").alias("_tx")).distinct())
     start, end = cfg.event_range
-    feed = read_feed(spark, tables_dir, "customer_events").where(
+    rows = read_feed(spark, tables_dir, "customer_events", files_per_batch).where(
         (F.col("event_type_id") == cfg.purchase_event_type)
         & (F.col("occurred_at") >= ts(start)) & (F.col("occurred_at") <= ts(end))
     ).join(tx, F.col("transaction_code") == F.col("_tx"), "left_semi").select(
         F.col("occurred_at").alias("origin_datetime"), F.col("transaction_code").alias("purchase_transaction"),
-        F.col("device_name").alias("device"), F.to_date("occurred_at").alias("origin_date"))
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        append_new_rows(batch, output, ["origin_datetime", "purchase_transaction", "device"], "origin_date")
-
-    return _start(feed, checkpoint, handle, available_now, "purchase_device_events")
+        F.col("device_name").alias("device")).dropDuplicates()
+    writer = rows.writeStream.queryName("purchase_device_events").option("checkpointLocation", checkpoint)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.format("parquet").option("path", output).trigger(**trigger).start()
 
 
 def read_output(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -253,6 +224,6 @@ def read_output(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 
 __all__ = [
     "read_feed", "purchase_state_stream", "events_dedup_stream", "purchase_events_per_hour_stream",
-    "gmv_by_release_day_stream", "shared_transaction_alerts_stream", "compact_alert_pairs",
-    "purchase_device_events_stream", "read_output",
+    "gmv_by_release_day_stream", "shared_transaction_alerts_stream", "purchase_device_events_stream", "latest_rows",
+    "read_output",
 ]
