@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tests.build import t, table
 from vitrine.operators import history, segments
-from vitrine.plans.tables import month_buckets, refresh_partitions, replace_by_key
+from vitrine.plans.tables import merge_by_key, refresh_partitions
 
 
 def _brute_transitions(rows: list[dict]) -> Counter:
@@ -106,18 +106,18 @@ def test_partition_refresh_splits_a_hot_partition_value(spark):
         spark.conf.set(setting, previous)
 
 
-def test_keyed_replace_keeps_other_keys_of_a_null_bucket(spark):
-    schema = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("device", T.StringType()),
+def test_keyed_merge_keeps_other_keys_of_a_null_bucket(spark):
+    schema = T.StructType([T.StructField("day", T.StringType()), T.StructField("device", T.StringType()),
                            T.StructField("events", T.LongType())])
-    path = str(Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "hourly")
-    key = ["hour_start", "device"]
-
-    def write(rows, version):
-        replace_by_key(spark.createDataFrame(rows, schema), path, key, version, bucket=month_buckets("hour_start"))
-
-    write([(None, "A", 1), (None, "B", 2), (t("2021-08-01 10:00:00"), "A", 3)], 0)
-    write([(None, "A", 5)], 1)
-    write([(t("2021-09-01 10:00:00"), "B", 7)], 2)
-    got = {(r.hour_start, r.device): r.events for r in spark.read.parquet(path).select(*key, "events").collect()}
-    assert got == {(None, "A"): 5, (None, "B"): 2, (t("2021-08-01 10:00:00"), "A"): 3,
-                   (t("2021-09-01 10:00:00"), "B"): 7}
+    path = str(Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "daily")
+    key = ["day", "device"]
+
+    def merge(*rows):
+        merge_by_key(spark.createDataFrame(rows, schema), path, key,
+                     lambda df: df.groupBy(*key).agg(F.max("events").alias("events")), bucket=F.col("day"))
+
+    merge((None, "A", 1), (None, "B", 2), ("d1", "A", 3))
+    merge((None, "A", 5))
+    merge(("d2", "B", 7))
+    got = {(r.day, r.device): r.events for r in spark.read.parquet(path).select(*key, "events").collect()}
+    assert got == {(None, "A"): 5, (None, "B"): 2, ("d1", "A"): 3, ("d2", "B"): 7}

@@ -1,8 +1,9 @@
-"""Maintained Parquet tables: append-if-new, keyed merge and partition refresh.
+"""Maintained Parquet tables: whole new versions, append-if-new, keyed merge and partition refresh.
 
-These are the three write patterns the incremental and streaming jobs need,
+These are the write patterns the incremental and streaming jobs need,
 expressed with Spark's partitioned Parquet writes:
 
+* ``publish_version`` replaces a whole table in one step.
 * ``append_new_rows`` appends rows whose key is not yet stored. The lookup reads
   only the partitions the new rows fall in (partition pruning), so its cost
   follows the batch, not the table.
@@ -11,7 +12,7 @@ expressed with Spark's partitioned Parquet writes:
   with dynamic partition overwrite, after cutting the lineage to the old files.
 * ``refresh_partitions`` recomputes and overwrites whole partitions.
 
-All three are idempotent: replaying a batch leaves the table as it was, which is
+All of them are idempotent: replaying a batch leaves the table as it was, which is
 what makes restarted streams and replayed batches safe.
 """
 
@@ -21,24 +22,56 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.plans.lineage import checkpointed
 
 
+def _on_storage(spark: SparkSession, path: str) -> tuple:
+    """The file system Spark resolves ``path`` to, and the path on it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system Spark resolves it to."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether ``path`` exists."""
+    fs, p = _on_storage(spark, path)
+    return fs.exists(p)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists and is a folder."""
+    fs, p = _on_storage(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    fs, p = _on_storage(spark, table_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+
+
+def publish_version(rows: DataFrame, table_dir: str, partition_cols: Sequence[str] = ()) -> None:
+    """Publish ``rows`` as the whole new content of the table at ``table_dir``.
+
+    The rows go to a folder of their own. Spark marks it as complete after the
+    last file is in place, and from then on :func:`published` reads it: readers
+    see the old table or the new one, never a mixture, and a failed run publishes
+    nothing. Earlier versions stay until their owner removes them.
+    """
+    version = max(_versions(rows.sparkSession, table_dir), default=0) + 1
+    laid_out = rows.hint("rebalance", *partition_cols) if partition_cols else rows
+    laid_out.write.partitionBy(*partition_cols).parquet(f"{table_dir}/version={version}")
+
+
+def published(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The latest complete version of a table written by :func:`publish_version`."""
+    for version in reversed(_versions(spark, table_dir)):
+        if path_exists(spark, f"{table_dir}/version={version}/_SUCCESS"):
+            return spark.read.schema(schema).parquet(f"{table_dir}/version={version}")
+    raise FileNotFoundError(f"no complete version under {table_dir}")
+
+
 def _laid_out(df: DataFrame, partition_col: str) -> DataFrame:
     """Shuffle so that each partition value is written by as few tasks as its size allows.
 
@@ -106,14 +139,6 @@ def id_ranges(col: str, ids_per_bucket: int) -> F.Column:
     return F.coalesce(F.expr(f"`{col}` div {int(ids_per_bucket)}"), F.lit(-1)).cast("bigint")
 
 
-def month_buckets(col: str) -> F.Column:
-    """Calendar-month bucket of a date or timestamp column as ``yyyymm`` (NULL stays NULL).
-
-    For tables keyed by time: a batch of recent rows touches one or two months.
-    """
-    return (F.year(col) * 100 + F.month(col)).cast("bigint")
-
-
 def merge_by_key(batch: DataFrame, path: str, key: Sequence[str], winner: Callable[[DataFrame], DataFrame],
                  buckets: int = 64, bucket_col: str = "key_bucket", bucket: F.Column | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` keeping, per key, the row ``winner`` picks.
@@ -146,21 +171,5 @@ def merge_by_key(batch: DataFrame, path: str, key: Sequence[str], winner: Callab
 
 def refresh_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite exactly the partitions present in ``rows`` with ``rows`` (others stay)."""
-    _laid_out(rows, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-
-
-def replace_by_key(rows: DataFrame, path: str, key: Sequence[str], version: int, buckets: int = 64,
-                   bucket_col: str = "key_bucket", bucket: F.Column | None = None) -> None:
-    """Store ``rows`` as the newest version of their keys, replacing older stored rows of those keys.
-
-    For aggregates recomputed from a maintained store: the newest computation of
-    a key wins, and replaying the same ``version`` writes the same rows again.
-    """
-    payload = [c for c in rows.columns if c not in key]
-
-    def newest(df: DataFrame) -> DataFrame:
-        pick = F.max(F.struct(F.col("_version"), *[F.col(c) for c in payload])).alias("_row")
-        return df.groupBy(*key).agg(pick).select(*key, "_row._version", *[f"_row.{c}" for c in payload])
-
-    merge_by_key(rows.withColumn("_version", F.lit(version).cast("bigint")), path, key, newest, buckets, bucket_col,
-                 bucket)
+    _laid_out(rows, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition_col).parquet(path)

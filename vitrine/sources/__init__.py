@@ -1,5 +1,5 @@
 """Table schemas, loading and validated ingest."""
 
-from vitrine.sources.tables import SCHEMAS, load_table, table_path, check_schema
+from vitrine.sources.tables import SCHEMAS, check_schema, load_renamed, load_table, renamed_schema, table_path
 
-__all__ = ["SCHEMAS", "load_table", "table_path", "check_schema"]
+__all__ = ["SCHEMAS", "check_schema", "load_renamed", "load_table", "renamed_schema", "table_path"]

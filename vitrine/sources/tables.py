@@ -2,13 +2,19 @@
 
 Tables are Parquet datasets named ``<tables_dir>/<name>.parquet`` (a single file
 or a directory of part files). Reading with the declared schema lets the Parquet
-scan prune columns and push filters; :func:`check_schema` compares a dataset's
-stored schema with the declared one before a job relies on it.
+scan prune columns and push filters; :func:`check_schema` compares the stored
+schema of every file with the declared one before a job relies on it. Files that
+carry other column names are read through a mapping of stored to declared names.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator, Mapping
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _ID = T.LongType()
@@ -102,6 +108,21 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def renamed_schema(name: str, renames: Mapping[str, str]) -> T.StructType:
+    """Schema of table ``name`` under other column names: ``renames`` maps stored to declared names.
+
+    Declared columns that the mapping leaves out are left out here too.
+    """
+    declared = SCHEMAS[name]
+    return T.StructType([T.StructField(stored, declared[column].dataType) for stored, column in renames.items()])
+
+
+def load_renamed(spark: SparkSession, path: str, name: str, renames: Mapping[str, str]) -> DataFrame:
+    """Read files of table ``name`` stored under other column names and give the columns their declared names."""
+    rows = spark.read.schema(renamed_schema(name, renames)).parquet(path)
+    return rows.select(*[F.col(f"`{stored}`").alias(column) for stored, column in renames.items()])
+
+
 def _same_shape(stored: T.DataType, declared: T.DataType) -> bool:
     if isinstance(declared, T.StructType):
         if not isinstance(stored, T.StructType):
@@ -115,18 +136,48 @@ def _same_shape(stored: T.DataType, declared: T.DataType) -> bool:
     return stored == declared
 
 
+def stored_schemas(spark: SparkSession, path: str) -> DataFrame:
+    """Each distinct schema found among the Parquet files under ``path`` (as JSON), with one file that has it.
+
+    Tasks open the files' footers only. They use pyarrow, so the storage must be
+    one that pyarrow reaches by its address (local or shared folders, HDFS, S3, GCS).
+    """
+    def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs, parquet
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            found = []
+            for file in batch["path"]:
+                if file.startswith("file:"):
+                    storage, location = fs.LocalFileSystem(), "/" + file.removeprefix("file:").lstrip("/")
+                else:
+                    storage, location = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                schema = parquet.read_schema(location, filesystem=storage)
+                found.append(from_arrow_schema(schema, prefer_timestamp_ntz=True).json())
+            yield pd.DataFrame({"file": batch["path"], "schema": found})
+
+    files = spark.read.format("binaryFile").load(path).select("path")
+    return files.mapInPandas(read_footers, "file string, schema string").groupBy("schema").agg(
+        F.min("file").alias("file"))
+
+
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Raise ``ValueError`` when the dataset at ``path`` lacks a declared column or stores another type.
+    """Raise ``ValueError`` when any file under ``path`` lacks a declared column or stores it in another type.
 
-    Only Parquet footers are read, so the check costs no data scan.
+    The message names the file and its columns. No data is scanned, and only the
+    distinct schemas reach the caller, not one row per file.
     """
-    stored = spark.read.parquet(path).schema
-    have = {f.name: f.dataType for f in stored.fields}
-    bad = [
-        f"{f.name}: declared {f.dataType.simpleString()}, stored "
-        + (have[f.name].simpleString() if f.name in have else "missing")
-        for f in declared.fields
-        if f.name not in have or not _same_shape(have[f.name], f.dataType)
-    ]
-    if bad:
-        raise ValueError(f"{path} does not conform to its declared schema: " + "; ".join(bad))
+    problems = []
+    for row in stored_schemas(spark, path).collect():
+        have = {f.name: f.dataType for f in T.StructType.fromJson(json.loads(row.schema)).fields}
+        bad = [
+            f"{f.name}: declared {f.dataType.simpleString()}, stored "
+            + (have[f.name].simpleString() if f.name in have else "missing")
+            for f in declared.fields
+            if f.name not in have or not _same_shape(have[f.name], f.dataType)
+        ]
+        if bad:
+            problems.append(f"{row.file} ({'; '.join(bad)})")
+    if problems:
+        raise ValueError("files that do not conform to their declared schema: " + ", ".join(sorted(problems)))
