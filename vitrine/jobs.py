@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.config import DEFAULT
 from vitrine.operators import audits, buyers, catalog, engagement, history, purchases, revenue, segments, sketches
-from vitrine.plans import extracts, features, reports
+from vitrine.plans import extracts, features, lifetime, reports
 from vitrine.sources import load_table
 
 
@@ -397,6 +397,23 @@ def heavy_hitter_products_by_month(spark: SparkSession, tables_dir: str) -> Data
     return sketches.heavy_hitter_products_by_month(*_t(spark, tables_dir, "purchases", "product_items", "products"))
 
 
+def affiliate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per affiliate, what their affiliations sold in the window and how many new buyers they brought."""
+    return lifetime.affiliate_sales(*_t(spark, tables_dir, "purchases", "affiliations", "accounts", "exchange_rates"))
+
+
+def subscription_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscription, the released purchases billed to it and their BRL value."""
+    return lifetime.subscription_revenue(
+        *_t(spark, tables_dir, "subscriptions", "purchases", "product_items", "exchange_rates"))
+
+
+def first_purchase_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per new buyer, what was known at the first purchase and what the buyer did within a year."""
+    return lifetime.first_purchase_outcomes(purchase_features(spark, tables_dir), *_t(
+        spark, tables_dir, "purchases", "accounts", "commissions", "exchange_rates"))
+
+
 # Maintained tables and streams. Each run writes under a fresh folder of the session's shared
 # checkpoint folder and returns the table it published.
 

@@ -85,27 +85,46 @@ def buyer_role_profile(accounts: DataFrame, cfg: StudyConfig = DEFAULT, keep: tu
     )
 
 
-def classify_buyers(purchases: DataFrame, accounts: DataFrame, commissions: DataFrame,
+def account_types(accounts: DataFrame, commissions: DataFrame, cfg: StudyConfig = DEFAULT,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`buyer_role_profile` with the commission flag ``_com``, one row per account or earner, keyed ``_key``.
+
+    Both sides hold a user once, so purchases need only one join on the buyer.
+    Spark shuffles this side anew for that join, which lets adaptive execution
+    split a buyer with very many purchases.
+    """
+    earners = commission_earners(commissions).select(F.col("user_id").alias("_comid"))
+    return (
+        buyer_role_profile(accounts, cfg, keep)
+        .join(earners, F.col("_uid") == F.col("_comid"), "full_outer")
+        .withColumn("_key", F.coalesce("_uid", "_comid"))
+        .withColumn("_com", F.col("_comid").isNotNull())
+        .drop("_uid", "_comid")
+    )
+
+
+def with_buyer_type(purchases: DataFrame, accounts: DataFrame, commissions: DataFrame,
                     cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Add buyer type columns to purchases, one row per producer sign-up grant (or one row if none).
+    """Add buyer type columns to purchases, one row per purchase; ``_signup_times`` lists the sign-up grants.
 
     The pure-buyer test needs the account matched by id and bucket; the sign-up
     count and commission look the buyer up by id alone. Accounts are unique per
     id, so one join on the id serves both, and the bucket test becomes a column.
-    The commission lookup joins on the same id, so the two joins share one
-    partitioning of the purchases.
     """
-    prof = buyer_role_profile(accounts, cfg)
-    earners = commission_earners(commissions).select(F.col("user_id").alias("_comid"), F.col("has_commission").alias("_com"))
-    out = (
-        purchases.join(prof, F.col("buyer_id") == F.col("_uid"), "left")
-        .join(earners, F.col("buyer_id") == F.col("_comid"), "left")
+    return (
+        purchases.join(account_types(accounts, commissions, cfg), F.col("buyer_id") == F.col("_key"), "left")
         .withColumn("pure_buyer", F.coalesce(F.col("_pure") & (F.col("buyer_bucket") == F.col("_ubk")), F.lit(False)))
         .withColumn("has_commission", F.coalesce(F.col("_com"), F.lit(False)))
         .withColumn("user_type", buyer_type("pure_buyer", "has_commission", "has_186"))
-        .withColumn("prod_signup_datetime", F.explode_outer("_signup_times"))
+        .drop("_key", "_ubk", "_pure", "_com")
     )
-    return out.drop("_uid", "_ubk", "_pure", "_signup_times", "_comid", "_com")
+
+
+def classify_buyers(purchases: DataFrame, accounts: DataFrame, commissions: DataFrame,
+                    cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """:func:`with_buyer_type` with one row per producer sign-up grant of the buyer (or one row if none)."""
+    return with_buyer_type(purchases, accounts, commissions, cfg).withColumn(
+        "prod_signup_datetime", F.explode_outer("_signup_times")).drop("_signup_times")
 
 
 def buyer_type_per_purchase(purchases: DataFrame, accounts: DataFrame, commissions: DataFrame,

@@ -69,8 +69,9 @@ def with_imputed_category(products: DataFrame, cfg: StudyConfig = DEFAULT) -> Da
         .join(st, F.col("subcategory") == F.col("_s"), "left")
     )
     final = F.coalesce(F.col("category"), F.col("_topic_cat"), F.col("_prod_cat"), F.col("_sub_cat"))
-    for pid, label in cfg.category_overrides.items():
-        final = F.when(F.col("product_id") == pid, F.lit(label)).otherwise(final)
+    if cfg.category_overrides:
+        overrides = F.create_map(*[F.lit(x) for entry in cfg.category_overrides.items() for x in entry])
+        final = F.coalesce(overrides[F.col("product_id")], final)
     return out.withColumn("final_category", final).drop("_t", "_topic_cat", "_p", "_prod_cat", "_s", "_sub_cat")
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT, StudyConfig
 from vitrine.functions import buyer_type, ts
-from vitrine.operators.buyers import buyer_role_profile, commission_earners, pivot_slots, rank_transaction_buyers, transaction_buyers
+from vitrine.operators.buyers import account_types, pivot_slots, rank_transaction_buyers, transaction_buyers
 from vitrine.operators.catalog import product_catalog
-from vitrine.operators.purchases import item_products, window_purchases
+from vitrine.operators.purchases import window_purchases
 from vitrine.operators.revenue import SUBSCRIPTION_COLUMNS, with_coupon, with_gmv_rows, with_subscription
 from vitrine.operators.segments import with_segment_at_order, with_segment_current
 
@@ -41,9 +41,9 @@ def purchase_features(purchases: DataFrame, items: DataFrame, products: DataFram
     """Build the feature table (42 columns, see :data:`FEATURE_COLUMNS`).
 
     Plan shape: the window filter reaches the purchases scan; the selective
-    cohort join comes first and the commission lookup shares its buyer-id
-    partitioning; items are resolved to products and producers as one dimension
-    join; the remaining lookups are small dimensions that Spark broadcasts when
+    cohort join comes first and brings the commission flag along; items are
+    joined with the product catalog beforehand, so purchases take part in one
+    join for both; the remaining lookups are small dimensions that Spark broadcasts when
     its size estimate allows and shuffles otherwise.
     """
     base = window_purchases(purchases, cfg).select(
@@ -52,30 +52,23 @@ def purchase_features(purchases: DataFrame, items: DataFrame, products: DataFram
         "base_value", "currency", "costs", "extra_info", "recurrence",
     ).where(F.col("extra_info").isNotNull())
 
-    buyers = buyer_role_profile(
-        accounts.where(F.col("created_at") >= ts(cfg.cohort_since)), cfg, keep=("created_at", "created_date", "country"))
-    earners = commission_earners(commissions).select(F.col("user_id").alias("_comid"), F.col("has_commission").alias("_com"))
-    # Accounts are unique per id: join on the id alone and test the bucket after, so that the
-    # commission join on the same id reuses the partitioning.
-    p = (
-        base.join(buyers, F.col("buyer_id") == F.col("_uid"), "inner")
-        .where(F.col("buyer_bucket") == F.col("_ubk"))
-        .join(earners, F.col("buyer_id") == F.col("_comid"), "left")
-        .withColumn("_com", F.coalesce(F.col("_com"), F.lit(False)))
-        .withColumn("user_type", buyer_type("_pure", "_com", "has_186"))
-    )
-
-    resolved = item_products(items, products).select(
-        F.col("item_id").alias("_iid"), F.col("item_bucket").alias("_ibk"), "product_id", "producer_id",
-        "producer_bucket", "subscription_id", "subscription_bucket",
+    buyers = account_types(accounts.where(F.col("created_at") >= ts(cfg.cohort_since)), commissions, cfg,
+                           keep=("created_at", "created_date", "country"))
+    catalog = product_catalog(products, cfg, keep=("product_bucket", "producer_bucket")).withColumnsRenamed(
+        {"product_id": "_pid", "product_bucket": "_pbk"})
+    resolved = (
+        items.select(F.col("item_id").alias("_iid"), F.col("item_bucket").alias("_ibk"), "product_id", "product_bucket",
+                     "subscription_id", "subscription_bucket")
+        .join(catalog, (F.col("product_id") == F.col("_pid")) & (F.col("product_bucket") == F.col("_pbk")), "inner")
+        .drop("_pid", "_pbk", "product_bucket")
     )
     producers = accounts.select(F.col("user_id").alias("_oid"), F.col("user_bucket").alias("_obk"),
                                 F.col("office").alias("user_office_name"))
-    catalog = product_catalog(products, cfg).drop("producer_id").withColumnRenamed("product_id", "_cpid")
     p = (
-        p.join(resolved, (F.col("item_id") == F.col("_iid")) & (F.col("item_bucket") == F.col("_ibk")), "inner")
+        base.join(buyers, (F.col("buyer_id") == F.col("_key")) & (F.col("buyer_bucket") == F.col("_ubk")), "inner")
+        .withColumn("user_type", buyer_type("_pure", "_com", "has_186"))
+        .join(resolved, (F.col("item_id") == F.col("_iid")) & (F.col("item_bucket") == F.col("_ibk")), "inner")
         .join(producers, (F.col("producer_id") == F.col("_oid")) & (F.col("producer_bucket") == F.col("_obk")), "inner")
-        .join(catalog, F.col("product_id") == F.col("_cpid"), "inner")
     )
     p = with_coupon(p, coupons)
     p = with_gmv_rows(p, rates, cfg)

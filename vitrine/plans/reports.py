@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from vitrine.config import DEFAULT, StudyConfig
 from vitrine.functions import format_label, month_key, ts
-from vitrine.operators.buyers import classify_buyers
+from vitrine.operators.buyers import with_buyer_type
 from vitrine.operators.purchases import (
     cohort_purchases,
     distinct_purchases,
@@ -75,9 +75,7 @@ def buyer_type_mix_by_month(purchases: DataFrame, accounts: DataFrame, commissio
                             cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Distinct buyers and purchases per order month and buyer type among in-window purchases."""
     base = window_purchases(purchases, cfg).select("purchase_id", "buyer_id", "buyer_bucket", "order_date")
-    typed = classify_buyers(base, accounts, commissions, cfg).select(
-        month_key("order_date").alias("order_month"), "user_type", "buyer_id", "purchase_id"
-    ).distinct()
+    typed = with_buyer_type(base, accounts, commissions, cfg).withColumn("order_month", month_key("order_date"))
     per_buyer = typed.groupBy("order_month", "user_type", "buyer_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_buyer.groupBy("order_month", "user_type").agg(
         F.count("buyer_id").alias("buyers"), F.sum("_n").cast("bigint").alias("purchases")
