@@ -322,3 +322,17 @@ def test_producer_buyer_retention_attributes_the_first_purchase(spark):
     got = {r.producer_id: (r.acquired_buyers, r.returning_buyers, r.repeat_purchases, r.return_rate)
            for r in reports.producer_buyer_retention(p, items, products, a).collect()}
     assert got == {7: (1, 1, 2, 1.0), 8: (1, 0, 0, 0.0)}
+
+
+def test_category_overrides_come_before_every_other_source(spark):
+    from vitrine.config import StudyConfig
+    from vitrine.operators.catalog import impute_category
+
+    products = table(spark, "products", [
+        {"product_id": 1, "producer_id": 7, "topic": "x", "category": "Music"},
+        {"product_id": 2, "producer_id": 7, "topic": "x"},
+        {"product_id": 3, "producer_id": 7},
+        {"product_id": 4, "producer_id": 8},
+    ])
+    got = impute_category(products, StudyConfig(category_overrides={1: "Health", 4: "Sports"})).collect()
+    assert {r.product_id: r.category for r in got} == {1: "Health", 2: "Music", 3: "Music", 4: "Sports"}

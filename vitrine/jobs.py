@@ -500,23 +500,25 @@ def purchase_device_events_stream(spark: SparkSession, tables_dir: str) -> DataF
 
 # Lifetime-value models.
 
-def _first_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from vitrine.plans.models import new_buyer_first_purchases
+def _described_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from vitrine.plans.lineage import checkpointed
+    from vitrine.plans.models import described_buyers
 
-    return new_buyer_first_purchases(*_t(spark, tables_dir, "purchases", "product_items", "products", "accounts",
-                                         "commissions", "exchange_rates", "subscriptions", "segment_history"))
+    table = checkpointed(purchase_features(spark, tables_dir))
+    outcomes = lifetime.first_purchase_outcomes(table, *_t(
+        spark, tables_dir, "purchases", "accounts", "commissions", "exchange_rates"))
+    return described_buyers(table, outcomes)
 
 
 def repurchase_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that each new buyer buys again, from a model fitted on the non-held-out buyers."""
+    """Probability that each new buyer buys again within a year, from a model fitted on the non-held-out buyers."""
     from vitrine.plans.models import repurchase_propensity
 
-    return repurchase_propensity(_first_purchases(spark, tables_dir))
+    return repurchase_propensity(_described_buyers(spark, tables_dir))
 
 
 def buyer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month BRL value of each new buyer: actual and forecast from the first purchase."""
     from vitrine.plans.models import buyer_value_forecast as forecast
 
-    p, r = _t(spark, tables_dir, "purchases", "exchange_rates")
-    return forecast(p, _first_purchases(spark, tables_dir), r)
+    return forecast(_described_buyers(spark, tables_dir))

@@ -1,11 +1,13 @@
 """Lifetime-value models for new buyers, trained and applied with Spark ML.
 
-Both models describe each new buyer (account created on or after the cohort
-start, with an in-window purchase) by their first in-window purchase: its BRL
-value, format, subscription, instalments, payment type, the buyer type and
-country, the producer segment at order time, and the days from account creation
-to that purchase. Buyers are split into training and held-out sets by a hash of
-their id, so the split is stable across runs and partitions; every buyer is scored.
+Both models describe each new buyer of the feature table by what was known at
+the first purchase there: its BRL value, format, subscription, instalments,
+payment type, the buyer's country, the producer segment at order time, the days
+since the account was created, earlier purchases, and whether the buyer had a
+producer sign-up or commissions by then. What they predict lies within the same
+number of days after the first purchase for every buyer. Buyers are split into
+training and held-out sets by a hash of their id, so the split is stable across
+runs and partitions; every buyer is scored.
 """
 
 from __future__ import annotations
@@ -18,68 +20,44 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.config import DEFAULT, StudyConfig
-from vitrine.functions import first_of, format_label, month_key
-from vitrine.operators.buyers import classify_buyers
-from vitrine.operators.purchases import distinct_purchases, new_buyer_cohort, window_purchases
-from vitrine.operators.revenue import with_gmv, with_subscription
 from vitrine.plans.lineage import checkpointed
 
-CATEGORICAL = ["product_category", "payment_type", "user_type", "country", "segment"]
-NUMERIC = ["log_first_gmv", "first_unpriced", "installments_f", "is_subscription", "days_to_first"]
-
-_PURCHASE_COLS = ["purchase_id", "buyer_id", "buyer_bucket", "item_id", "item_bucket", "ordered_at", "order_date",
-                  "released_at", "release_date", "currency", "total_value", "base_value", "costs", "payment_type",
-                  "installments"]
-
-
-def new_buyer_first_purchases(purchases: DataFrame, items: DataFrame, products: DataFrame, accounts: DataFrame,
-                              commissions: DataFrame, rates: DataFrame, subscriptions: DataFrame,
-                              segments: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """One row per new buyer: first in-window purchase, its descriptors and the buyer's in-window purchase count."""
-    cohort = new_buyer_cohort(window_purchases(purchases.select(*_PURCHASE_COLS), cfg), accounts, cfg,
-                              keep=("created_at", "country"))
-    pick = first_of([("ordered_at", "asc_nulls_last"), ("purchase_id", "asc")],
-                    [c for c in _PURCHASE_COLS if c not in ("buyer_id",)] + ["buyer_created_at", "buyer_country"])
-    per_buyer = cohort.groupBy("buyer_id").agg(pick.alias("f"), F.count(F.lit(1)).alias("window_purchases"))
-    first = per_buyer.select("buyer_id", "window_purchases", "f.*").drop(*[c for c in per_buyer.select("f.*").columns
-                                                                          if c.startswith("_")])
-    it = items.select(F.col("item_id").alias("_iid"), F.col("item_bucket").alias("_ibk"), "product_id",
-                      "product_bucket", "subscription_id", "subscription_bucket")
-    pr = products.select(F.col("product_id").alias("_pid"), F.col("product_bucket").alias("_pbk"), "producer_id",
-                         "producer_bucket", "format_id")
-    seg = segments.groupBy("user_id", "user_bucket", "month_key").agg(F.min("segment").alias("segment")).select(
-        F.col("user_id").alias("_sid"), F.col("user_bucket").alias("_sbk"), F.col("month_key").alias("_sm"), "segment")
-    types = classify_buyers(first.select("purchase_id", "buyer_id", "buyer_bucket"), accounts, commissions, cfg).groupBy(
-        "purchase_id").agg(F.min("user_type").alias("user_type"))
-    out = (
-        first.join(it, (F.col("item_id") == F.col("_iid")) & (F.col("item_bucket") == F.col("_ibk")), "left")
-        .join(pr, (F.col("product_id") == F.col("_pid")) & (F.col("product_bucket") == F.col("_pbk")), "left")
-        .join(seg, (F.col("producer_id") == F.col("_sid")) & (F.col("producer_bucket") == F.col("_sbk"))
-              & (month_key("order_date") == F.col("_sm")), "left")
-        .join(types, "purchase_id", "left")
-        .drop("_iid", "_ibk", "_pid", "_pbk", "_sid", "_sbk", "_sm")
+CATEGORICAL = ["product_category", "payment_type", "country", "segment"]
+NUMERIC = ["log_first_gmv", "first_unpriced", "installments", "is_subscription", "days_to_first", "had_signup",
+           "had_commission", "log_earlier_purchases"]
+
+
+def described_buyers(features: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per new buyer: the first purchase's descriptors from the feature table, and the buyer's outcomes.
+
+    ``outcomes`` comes from :func:`vitrine.plans.lifetime.first_purchase_outcomes`.
+    The feature table can hold several rows for one purchase; the smallest value
+    of each descriptor is taken.
+    """
+    def label(column: str) -> F.Column:
+        return F.coalesce(F.min(F.upper(F.trim(column))), F.lit("unknown"))
+
+    known = features.groupBy(F.col("purchase_id").alias("first_purchase_id")).agg(
+        F.min("gmv_value_brl").alias("first_gmv_brl"),
+        F.coalesce(F.min("purchase_installment_number"), F.lit(1)).cast("double").alias("installments"),
+        F.max((F.col("is_subs") == "subscription").cast("double")).alias("is_subscription"),
+        F.min("user_creation_datetime").alias("_created"),
+        label("product_category").alias("product_category"),
+        label("purchase_payment_type").alias("payment_type"),
+        label("user_country").alias("country"),
+        label("segment").alias("segment"),
     )
-    out = with_subscription(with_gmv(out, rates, cfg), subscriptions, cfg)
-    return out.select(
-        F.col("buyer_id").alias("user_buyer_id"),
-        F.col("purchase_id").alias("first_purchase_id"),
-        F.col("ordered_at").alias("first_order_datetime"),
-        "window_purchases",
-        F.col("gmv_value_brl").alias("first_gmv_brl"),
-        F.log1p(F.greatest(F.coalesce(F.col("gmv_value_brl").cast("double"), F.lit(0.0)), F.lit(0.0))).alias(
-            "log_first_gmv"),
-        F.col("gmv_value_brl").isNull().cast("double").alias("first_unpriced"),
-        F.coalesce(F.col("installments").cast("double"), F.lit(1.0)).alias("installments_f"),
-        (F.col("is_subs") == "subscription").cast("double").alias("is_subscription"),
-        F.coalesce(F.datediff(F.to_date("ordered_at"), F.to_date("buyer_created_at")).cast("double"),
-                   F.lit(0.0)).alias("days_to_first"),
-        F.coalesce(format_label("format_id", cfg.format_labels), F.lit("unknown")).alias("product_category"),
-        F.coalesce(F.col("payment_type"), F.lit("unknown")).alias("payment_type"),
-        F.coalesce(F.col("user_type"), F.lit("unknown")).alias("user_type"),
-        F.coalesce(F.upper(F.trim(F.col("buyer_country"))), F.lit("unknown")).alias("country"),
-        F.coalesce(F.col("segment"), F.lit("unknown")).alias("segment"),
-        (F.pmod(F.xxhash64("buyer_id"), F.lit(5)) == 0).alias("is_holdout"),
+    value = F.col("first_gmv_brl").cast("double")
+    return outcomes.join(known, "first_purchase_id").select(
+        *[c for c in outcomes.columns if c not in ("had_signup", "had_commission")],
+        "first_gmv_brl", "installments", "is_subscription", *CATEGORICAL,
+        F.log1p(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(0.0))).alias("log_first_gmv"),
+        value.isNull().cast("double").alias("first_unpriced"),
+        F.datediff("first_order_datetime", "_created").cast("double").alias("days_to_first"),
+        F.col("had_signup").cast("double").alias("had_signup"),
+        F.col("had_commission").cast("double").alias("had_commission"),
+        F.log1p("earlier_purchases").alias("log_earlier_purchases"),
+        (F.pmod(F.xxhash64("user_buyer_id"), F.lit(5)) == 0).alias("is_holdout"),
     )
 
 
@@ -92,10 +70,10 @@ def _feature_stages() -> list:
     return [idx, enc, vec]
 
 
-def repurchase_propensity(first: DataFrame) -> DataFrame:
-    """Fit a logistic regression of buying again (two or more in-window purchases) and score every buyer."""
+def repurchase_propensity(buyers: DataFrame) -> DataFrame:
+    """Fit a logistic regression of buying again within the outcomes' horizon and score every buyer."""
     # Fitting makes several passes over its input; the checkpoint keeps them from re-running the joins.
-    data = checkpointed(first.withColumn("label", (F.col("window_purchases") >= 2).cast("double")))
+    data = checkpointed(buyers.withColumn("label", (F.col("later_purchases") > 0).cast("double")))
     model = Pipeline(stages=[*_feature_stages(), LogisticRegression(maxIter=50, regParam=0.01)]).fit(
         data.where(~F.col("is_holdout")))
     return model.transform(data).select(
@@ -104,25 +82,12 @@ def repurchase_propensity(first: DataFrame) -> DataFrame:
     )
 
 
-def twelve_month_value(purchases: DataFrame, first: DataFrame, rates: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """BRL GMV of each buyer's purchases ordered within 365 days of the first in-window order (all history)."""
-    own = distinct_purchases(purchases.select(*_PURCHASE_COLS)).join(
-        first.select(F.col("user_buyer_id").alias("buyer_id"), "first_order_datetime"), "buyer_id")
-    horizon = (F.col("ordered_at") >= F.col("first_order_datetime")) & (
-        F.col("ordered_at") < F.col("first_order_datetime") + F.expr("INTERVAL 365 DAYS"))
-    return with_gmv(own.where(horizon), rates, cfg).groupBy(F.col("buyer_id").alias("user_buyer_id")).agg(
-        F.coalesce(F.sum("gmv_value_brl"), F.lit(0)).cast("decimal(38,8)").alias("value_12m_brl"))
-
-
-def buyer_value_forecast(purchases: DataFrame, first: DataFrame, rates: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Fit gradient-boosted trees of the twelve-month BRL value and forecast it for every new buyer."""
-    value = twelve_month_value(purchases, first, rates, cfg)
-    data = checkpointed(first.join(value, "user_buyer_id", "left").withColumn(
-        "label", F.coalesce(F.col("value_12m_brl").cast("double"), F.lit(0.0))))
+def buyer_value_forecast(buyers: DataFrame) -> DataFrame:
+    """Fit gradient-boosted trees of the BRL value within the outcomes' horizon and forecast it for every buyer."""
+    data = checkpointed(buyers.withColumn("label", F.col("value_brl").cast("double")))
     model = Pipeline(stages=[*_feature_stages(), GBTRegressor(maxIter=30, maxDepth=4, seed=7)]).fit(
         data.where(~F.col("is_holdout")))
     return model.transform(data).select(
-        "user_buyer_id", "first_order_datetime", "first_gmv_brl",
-        F.coalesce(F.col("value_12m_brl"), F.lit(0).cast("decimal(38,8)")).alias("value_12m_brl"),
+        "user_buyer_id", "first_order_datetime", "first_gmv_brl", F.col("value_brl").alias("value_12m_brl"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_12m_brl"), "is_holdout",
     )
