@@ -13,8 +13,10 @@ def norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (Decimal, float)):
-        return round(float(v), 6)
+    if isinstance(v, Decimal):
+        return v
+    if isinstance(v, float):
+        return round(v, 6)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
