@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.deduplicated(docs)
+    """One document of each group whose five-word shingles are at least 80 % the same."""
+    return near_duplicates.deduplicated(docs, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -110,6 +110,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(x.n_shingles == len(shingle_set(dict(rows)[i])) and x.kept == (i == x.component_id) for i, x in got.items())
 
 
+def test_corpus_keeps_one_of_copies_that_are_four_fifths_the_same(spark):
+    import corpus_pipeline
+
+    rows = []
+    for i in range(30):
+        base = words(i, 104).split()
+        # Two changed words take 10 of 100 shingles from each side: 90 of 110 are shared.
+        copy = [w if n not in (30, 60) else "changed" for n, w in enumerate(base)]
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(copy))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs(spark, rows), "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 60, 2))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     r = np.random.default_rng(2)
     x = np.concatenate([r.standard_normal((3000, 24)), np.repeat(r.standard_normal((1, 24)), 40, axis=0)])

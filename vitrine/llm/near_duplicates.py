@@ -8,7 +8,9 @@ similarity, and full shingle sets decide.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +22,22 @@ from vitrine.llm.shingles import mixed, shingle_set
 from vitrine.operators.components import connected_components
 from vitrine.plans.lineage import checkpointed
 
-BANDS, BAND_ROWS = 24, 6
+BAND_ROWS = 6
+# Share of the links at the threshold that may have no band in common.
+MOST_MISSED = 1.2e-5
 # The bands use the first minima; the estimate uses all.
 MINIMA = 256
 # Low bits kept of each minimum, and how many minima fit a 64-bit word.
 KEPT_BITS = 4
 PER_WORD = 64 // KEPT_BITS
 LOWEST_BITS = 0x1111111111111111
-# The estimate's standard error at a similarity of 0.85 is 0.024; candidates pass down to four of them below the threshold.
-ESTIMATE_MARGIN = 0.1
+# The estimate's standard error at a similarity of 0.8 is 0.026; candidates pass down to over four of them below the threshold.
+ESTIMATE_MARGIN = 0.12
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, MINIMA, np.uint32)
-_BAND_FACTORS = _random.integers(0, 1 << 63, (BANDS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_FACTORS = _random.integers(0, 1 << 63, (MINIMA // BAND_ROWS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
 SIGNATURE = "doc_id long, n_shingles long, shingle_set binary, bands array<long>, bits array<long>"
 
@@ -47,8 +51,14 @@ def minima(shingles: np.ndarray, step: int = 512) -> np.ndarray:
     return low
 
 
-def band_keys(low: np.ndarray) -> np.ndarray:
-    return mixed((low[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=1)).view(np.int64)
+def bands_needed(threshold: float) -> int:
+    """Bands after which few enough pairs at the threshold have none in common."""
+    return min(math.ceil(math.log(MOST_MISSED) / math.log1p(-threshold ** BAND_ROWS)), MINIMA // BAND_ROWS) if threshold < 1 else 1
+
+
+def band_keys(low: np.ndarray, bands: int) -> np.ndarray:
+    rows = low[:bands * BAND_ROWS].reshape(bands, BAND_ROWS).astype(np.uint64)
+    return mixed((rows * _BAND_FACTORS[:bands]).sum(axis=1)).view(np.int64)
 
 
 def packed_bits(low: np.ndarray) -> np.ndarray:
@@ -57,7 +67,7 @@ def packed_bits(low: np.ndarray) -> np.ndarray:
     return (kept << places).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts = batch.columns
         rows = []
@@ -66,7 +76,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low = minima(shingles)
             some = len(shingles) > 0
             rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                         band_keys(low) if some else [], packed_bits(low)))
+                         band_keys(low, bands) if some else [], packed_bits(low)))
         columns = list(zip(*rows, strict=True)) or [()] * 4
         types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
@@ -104,7 +114,7 @@ def reaches(threshold: float, a: F.Column, b: F.Column) -> F.Column:
 
 def _groups(one_each: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """(doc_id, component) of the documents in ``one_each``, signatures with distinct shingle sets, that have a link."""
-    members = checkpointed(one_each.select("doc_id", F.explode("bands").alias("bucket")))
+    members = one_each.select("doc_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("n")).where("n > 1")
     members = checkpointed(members.join(shared.drop("n"), "bucket"))
     likely = lambda a, b: estimated_similarity(a, b) >= threshold - ESTIMATE_MARGIN
@@ -162,7 +172,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    signed = checkpointed(docs.mapInArrow(_signatures, SIGNATURE))
+    signed = checkpointed(docs.mapInArrow(partial(_signatures, bands=bands_needed(threshold)), SIGNATURE))
     sets = checkpointed(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("shingle_set").agg(
         F.min("doc_id").alias("first")))
     one_each = checkpointed(signed.join(sets.toDF("shingle_set", "doc_id"), ["shingle_set", "doc_id"], "left_semi")
