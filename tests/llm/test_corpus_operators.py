@@ -201,6 +201,19 @@ def test_passages_are_found_despite_edits(spark):
     assert contamination.decontaminated(docs(spark, rows), benchmark).count() == len(rows) - 40
 
 
+def test_every_allowed_edit_is_found():
+    r = random.Random(4)
+    items = [(n, words(n, 8 + n % 50, "q")) for n in range(300)]
+    edited = []
+    for _, text in items:
+        changed = text.split()
+        for place in r.sample(range(len(changed)), len(changed) // 5):
+            changed[place] = r.choice(["", "new", f"new {changed[place]}"])
+        edited.append(" ".join(["before", *changed, "after"]))
+    found = contamination.PassageFinder(items).find(edited)
+    assert all(i in {m["item_id"] for m in matches} for (i, _), matches in zip(items, found, strict=True))
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text. Released under the MIT License. More."), (2, "licensed UNDER the apache-license version 2.0"),
             (3, "The software is released in spring."), *((i + 10 if i else i, t) for i, t in ODD)]

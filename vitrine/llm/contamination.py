@@ -1,12 +1,9 @@
 """Benchmark passages inside documents, found despite small edits.
 
-Texts are compared as word sequences. A CGK random walk reads a window word by
-word, staying on a word or moving on by a coin that depends on the word and the
-step; two windows a few edits apart soon read the same words at the same steps,
-so edit distance becomes Hamming distance (Chakraborty, Goldenberg and Koucky,
-2016). Sampling a few steps of the walk gives a hash under which an edited
-passage still meets its item in some of several repeats. Every window that meets
-an item is then compared with it exactly.
+Texts are compared as word sequences. Each item is cut into one run of words more
+than it may have edits, so every passage that counts as the item holds at least
+one run unedited (the pigeonhole principle). The runs are looked for as they are,
+and every window that holds one is then compared with its item exactly.
 """
 
 from __future__ import annotations
@@ -17,16 +14,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.shingles import mixed
 
-REPEATS = 16
-# Words of a window that a walk may read, by the length of the items it looks for, and the steps sampled of it.
-WALKS = {16: 7, 8: 5}
-LEAST_WORDS = min(WALKS)
+LEAST_WORDS = 8
 MOST_EDITS = 0.2
 BLOCK_BYTES = 1_000_000
 BATCH_WORDS = 1_000_000
@@ -55,65 +48,59 @@ def least_edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
-class _Walk:
-    """One repeat for the items of one length class: their keys, and filters on the keys' beginnings."""
-
-    def __init__(self, items: list[np.ndarray], reach: int, samples: int, seed: int, coins: np.ndarray):
-        random = np.random.default_rng(seed)
-        # The first step is always sampled: it rules out most windows before they are walked.
-        self.samples = np.array([0, *np.sort(random.choice(np.arange(1, reach), samples - 1, replace=False))])
-        self.coins = mixed(coins + np.array([seed], np.uint64) * _STEP)
-        # Each repeat reads another part of the items, so that one edit can't spoil all.
-        self.skipped = np.array([int(random.random() * (len(i) - reach + 1)) for i in items])
-        starts = np.cumsum([0, *(len(i) for i in items)])[:-1] + self.skipped
-        words = np.concatenate([*items, np.zeros(reach, np.int32)])
-        self.first = np.zeros(len(coins), bool)
-        self.first[words[starts]] = True
-        self.filters = [np.ones(1 << FILTER_BITS, bool) for _ in self.samples]
+class _Runs:
+    """The runs of one length: their keys, and filters on the keys' beginnings."""
+
+    def __init__(self, runs: list[tuple[int, np.ndarray, int]], size: int, known: int):
+        """``runs`` has an item_id, the item's words and the run's start for each; words are numbered up to ``known``."""
+        self.runs = runs
+        words = np.concatenate([item[start:start + size] for _, item, start in runs])
+        self.first = np.zeros(known + 1, bool)
+        self.first[words[::size]] = True
+        self.filters = [np.ones(1 << FILTER_BITS, bool) for _ in range(size)]
         reached: list[np.ndarray] = []
-        kept, keys = self.keys(words, starts, reached)
+        _, keys = self.keys(words, np.arange(0, len(words), size), reached)
         for held, short in zip(self.filters, reached, strict=True):
             held[:] = False
             held[short] = True
-        self.items = defaultdict(list)
-        for item, key in zip(np.searchsorted(starts, kept), keys.tolist(), strict=True):
-            self.items[key].append(item)
+        self.by_key = defaultdict(list)
+        for run, key in zip(runs, keys.tolist(), strict=True):
+            self.by_key[key].append(run)
 
     def keys(self, words: np.ndarray, starts: np.ndarray, reached: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The starts of windows whose key may be an item's, with their keys.
+        """The starts of windows whose key may be a run's, with their keys.
 
-        A window is dropped at the first sampled step at which no item has the
-        same beginning of a key; ``reached`` receives these beginnings.
+        A window is dropped at the first word at which no run has the same
+        beginning of a key; ``reached`` receives these beginnings.
         """
-        at, keys = starts, np.zeros(len(starts), np.uint64)
-        for step in range(self.samples[-1] + 1):
-            word = words[at]
-            if step in self.samples:
-                keys = mixed(keys * _STEP + word.astype(np.uint64) + np.uint64(1))
-                short = keys >> np.uint64(64 - FILTER_BITS)
-                if reached is not None:
-                    reached.append(short)
-                held = np.flatnonzero(self.filters[np.searchsorted(self.samples, step)][short])
-                starts, at, keys, word = starts[held], at[held], keys[held], word[held]
-            at = at + ((self.coins[word] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+        keys = np.zeros(len(starts), np.uint64)
+        for place, filtered in enumerate(self.filters):
+            keys = mixed(keys * _STEP + words[starts + place].astype(np.uint64) + np.uint64(1))
+            short = keys >> np.uint64(64 - FILTER_BITS)
+            if reached is not None:
+                reached.append(short)
+            held = np.flatnonzero(filtered[short])
+            starts, keys = starts[held], keys[held]
         return starts, keys
 
 
 class PassageFinder:
     """Finds passages of a block of benchmark items (item_id, text) in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], most_edits: float = MOST_EDITS, repeats: int = REPEATS):
+    def __init__(self, items: list[tuple[int, str]], most_edits: float = MOST_EDITS):
         split = [(i, plain_words(t)) for i, t in items]
         split = [(i, w) for i, w in split if len(w) >= LEAST_WORDS]
         # Words that no item has are all 0.
         self.ids = {w: n for n, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
-        coins = np.array([0, *map(xxhash.xxh3_64_intdigest, self.ids)], np.uint64)
-        self.most_edits, self.walks, above = most_edits, [], np.inf
-        for reach, samples in WALKS.items():
-            own = [(i, np.array([self.ids[w] for w in words], np.int32)) for i, words in split if reach <= len(words) < above]
-            above = reach
-            if own:
-                self.walks += [(own, _Walk([w for _, w in own], reach, samples, seed, coins)) for seed in range(repeats)]
+        self.most_edits, runs = most_edits, defaultdict(list)
+        for item_id, words in split:
+            item = np.array([self.ids[w] for w in words], np.int32)
+            count = min(int(most_edits * len(item)) + 1, len(item))
+            bounds = [len(item) * i // count for i in range(count + 1)] if count else []
+            for start, end in zip(bounds, bounds[1:]):
+                runs[end - start].append((item_id, item, start))
+        self.runs = [_Runs(own, size, len(self.ids)) for size, own in runs.items()]
+        self.longest = max(runs, default=1)
 
     def find(self, texts: Iterable[str | None]) -> Iterator[list[dict]]:
         """For each text, its best match of each item it holds: item_id, first word and edits."""
@@ -129,16 +116,15 @@ class PassageFinder:
 
     def _find(self, texts: list[np.ndarray]) -> Iterator[list[dict]]:
         ends = np.cumsum([0, *map(len, texts)])
-        words = np.concatenate([*texts, np.zeros(max(WALKS), np.int32)])
+        words = np.concatenate([*texts, np.zeros(self.longest, np.int32)])
         found: list[dict[int, tuple]] = [{} for _ in texts]
         tried = set()
-        for items, walk in self.walks:
-            starts, keys = walk.keys(words, np.flatnonzero(walk.first[words[:-max(WALKS)]]))
+        for runs in self.runs:
+            starts, keys = runs.keys(words, np.flatnonzero(runs.first[words[:-self.longest]]))
             for start, key in zip(starts.tolist(), keys.tolist(), strict=True):
-                for n in walk.items.get(key, ()):
+                for item_id, item, skipped in runs.by_key.get(key, ()):
                     text = int(np.searchsorted(ends, start, "right")) - 1
-                    item_id, item = items[n]
-                    first = start - int(ends[text]) - int(walk.skipped[n])
+                    first = start - int(ends[text]) - skipped
                     if (text, item_id, first) in tried or found[text].get(item_id, (1,))[0] == 0:
                         continue
                     tried.add((text, item_id, first))
