@@ -201,6 +201,16 @@ def test_passages_are_found_despite_edits(spark):
     assert contamination.decontaminated(docs(spark, rows), benchmark).count() == len(rows) - 40
 
 
+def test_short_passages_are_found():
+    items = [(n, words(n, n, "q")) for n in range(1, 40)]
+    first_replaced = [" ".join(["before", "new", *t.split()[1:], "after"]) for _, t in items]
+    finder = contamination.PassageFinder(items)
+    assert all({"item_id": i, "start": 1, "edits": 0} in found
+               for (i, _), found in zip(items, finder.find(f"before {t} after" for _, t in items), strict=True))
+    assert all(any(m["item_id"] == i and m["edits"] == 1 for m in found) == (i >= 5)
+               for (i, _), found in zip(items, finder.find(first_replaced), strict=True))
+
+
 def test_every_allowed_edit_is_found():
     r = random.Random(4)
     items = [(n, words(n, 8 + n % 50, "q")) for n in range(300)]
@@ -214,6 +224,12 @@ def test_every_allowed_edit_is_found():
     assert all(i in {m["item_id"] for m in matches} for (i, _), matches in zip(items, found, strict=True))
 
 
+def test_passages_without_spaces_are_found():
+    finder = contamination.PassageFinder([(1, "今天天气很好我们去公园"), (2, "สวัสดีครับ"), (3, "?!"), (4, "")])
+    found = list(finder.find(["他说:今天天气真好,我们去公园。", "x สวัสดีครับ y", "今天", "?!", None]))
+    assert [[(m["item_id"], m["edits"]) for m in matches] for matches in found] == [[(1, 1)], [(2, 0)], [], [], []]
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text. Released under the MIT License. More."), (2, "licensed UNDER the apache-license version 2.0"),
             (3, "The software is released in spring."), *((i + 10 if i else i, t) for i, t in ODD)]

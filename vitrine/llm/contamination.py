@@ -8,6 +8,7 @@ and every window that holds one is then compared with its item exactly.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import repeat
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.shingles import mixed
 
-LEAST_WORDS = 8
 MOST_EDITS = 0.2
 BLOCK_BYTES = 1_000_000
 BATCH_WORDS = 1_000_000
@@ -28,14 +28,24 @@ FILTER_BITS = 18
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_SPACELESS = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+                        "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+_WIDE_PUNCTUATION = re.compile("[\u3000-\u3004\u3008-\u303f\u30fb\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 MATCHES = "array<struct<item_id: bigint, start: int, edits: int>>"
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("edits", pa.int32())]))
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    """Words of a text without ASCII punctuation and with A-Z in lower case."""
-    return (text or "").encode().translate(_LOWER, _PUNCTUATION).split()
+    """Words of a text without punctuation and with A-Z in lower case.
+
+    In scripts without spaces between words every character counts as a word.
+    """
+    text = text or ""
+    if not text.isascii():
+        text = _SPACELESS.sub(r" \g<0> ", _WIDE_PUNCTUATION.sub(" ", text))
+    return text.encode().translate(_LOWER, _PUNCTUATION).split()
 
 
 def least_edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -89,7 +99,6 @@ class PassageFinder:
 
     def __init__(self, items: list[tuple[int, str]], most_edits: float = MOST_EDITS):
         split = [(i, plain_words(t)) for i, t in items]
-        split = [(i, w) for i, w in split if len(w) >= LEAST_WORDS]
         # Words that no item has are all 0.
         self.ids = {w: n for n, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.most_edits, runs = most_edits, defaultdict(list)
@@ -158,9 +167,10 @@ def benchmark_passages(text: F.Column, benchmark: DataFrame, most_edits: float =
 
     An item is held if some run of the text's words is at most ``most_edits``
     word edits per item word away from it; case and punctuation don't count.
-    Per item the match with the fewest edits is given. Items of fewer than eight
-    words are ordinary phrases and are not looked for. NULL and empty texts hold
-    nothing, and repeated items are each reported.
+    Per item the match with the fewest edits is given. Items of fewer than five
+    words must be held word by word, and items without words are held nowhere.
+    Scripts without spaces between words are compared character by character.
+    NULL and empty texts hold nothing, and repeated items are each reported.
 
     The items travel to the tasks in blocks of about a megabyte, each a function
     of its own over the same texts, so no block grows with the benchmark.
