@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -236,6 +237,18 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.licence) for r in licences.find_licences(docs(spark, rows)).collect()} == {(1, "MIT"), (2, "Apache-2.0")}
 
 
+def test_wrapped_licence_notices(spark):
+    notices = [(licence, text) for licence, text in licences.TEMPLATES if len(text) > 100]
+    rows = [(n, "A title\nby someone\n\n" + "\n".join(f" * {line}" for line in textwrap.wrap(text, 50)) + "\n\nimport os\n")
+            for n, (_, text) in enumerate(notices)]
+    rows += [(100, "Released under the MIT License\nLicensed under CC BY 4.0\nand more"), (101, notices[0][1])]
+    got = licences.find_licences(docs(spark, rows)).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [
+        *((n, licence) for n, (licence, _) in enumerate(notices)), (100, "CC-BY-4.0"), (100, "MIT"), (101, notices[0][0])]
+    assert {(r.place, r.sentence) for r in got if r.doc_id == 100} == {
+        (0, "Released under the MIT License"), (1, "Licensed under CC BY 4.0")}
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, tmp_path):
     import corpus_pipeline
 
