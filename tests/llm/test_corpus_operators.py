@@ -181,6 +181,17 @@ def test_language_model_sums_to_one(spark):
     assert (p.sum(axis=0) <= 1 + 1e-6).all() and (p.sum(axis=0) > 0.8).all()
 
 
+def test_language_model_knows_every_ngram(spark):
+    # Random characters made up for the test: nearly every 4-gram is new.
+    r = random.Random(8)
+    text = "".join(chr(r.randrange(0x4E00, 0x9FA5)) for _ in range(130_000))
+    padded = f"   {text} "
+    models = languages.learn_languages(docs(spark, [(1, text, "x"), (2, "abc", "y")]))
+    for size in (2, 3, 4):
+        seen = {padded[i:i + size] for i in range(3, len(text) - size)}
+        assert len(models.ngrams[size].hashes) >= len(seen) > 100_000
+
+
 def test_toxicity_finds_held_out_texts(spark):
     # Insults made up for the test: inflected stems that only toxic texts have.
     rows = [(i, words(i, 40) + (f" grobla{chr(97 + i % 5)} zutzi{chr(97 + i % 3)}" if i % 5 == 0 else "")) for i in range(1500)]
