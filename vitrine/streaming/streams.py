@@ -46,13 +46,14 @@ from vitrine.plans.tables import (
 from vitrine.sources import SCHEMAS, load_table, table_path
 
 
-def read_feed(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table ``name`` under ``tables_dir`` as a stream of its files, with the declared schema.
+def read_feed(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None,
+              schema: str | None = None) -> DataFrame:
+    """The table ``name`` under ``tables_dir`` as a stream of its files, with the declared schema or the one given.
 
     A table stored as a directory streams its files; a table stored as a single
     file streams that file alone.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(tables_dir, name)
