@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (archives, contamination, languages, licences, mixing, near_duplicates, neighbours, sharding,
-                         tokens, toxicity)
+from vitrine.llm import (archives, contamination, filter_audit, languages, licences, mixing, near_duplicates, neighbours,
+                         sharding, tokens, toxicity, url_filters)
 from vitrine.plans.lineage import run_dir
 from vitrine.sources import table_path
 
@@ -82,3 +82,35 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and where it is."""
     return contamination.contaminated(corpus_table(spark, tables_dir, "documents"),
                                       corpus_table(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they can be applied in."""
+    return filter_audit.audit_filters(spark, tables_dir, corpus_table(spark, tables_dir, "labels"),
+                                      run_dir(spark, "filter-audit"))
+
+
+# Addresses whose pages are allowed or blocked whatever their host's reputation.
+URL_RULES = (
+    url_filters.Rule("allow", "org", "/"),
+    url_filters.Rule("block", "example.org", "/es/"),
+    url_filters.Rule("block", "example.org", "/en/1"),
+    url_filters.Rule("allow", "com", "/fr/"),
+    url_filters.Rule("block", "com", "/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by rules and by its host's labelled pages.
+
+    A page's path ends in the id of the document taken from it, whose labels
+    tell whether the page was bad: toxic or of low quality.
+    """
+    pages, labels = corpus_table(spark, tables_dir, "pages"), corpus_table(spark, tables_dir, "labels")
+    _, path = url_filters.host_and_path(F.col("url"))
+    known = labels.groupBy(F.col("doc_id").alias("document")).agg(
+        F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    document = F.expr("try_cast(nullif(regexp_extract(path, '/([0-9]+)[^/0-9]*/?$', 1), '') AS bigint)")
+    outcomes = pages.select("page_id", "url", path.alias("path")).withColumn("document", document).join(
+        known, "document", "left")
+    return url_filters.judge_pages(outcomes, URL_RULES)
