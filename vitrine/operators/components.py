@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the shape of the graph, and the loop runs until none is left. No pairs are
     formed within a group, and every join reads checkpointed inputs straight
     from their shuffles, so adaptive execution can split the partition of a
-    node with very many edges. Rows with a NULL end and self-links only name
-    their nodes; an empty edge list gives an empty result.
+    node with very many edges. Afterwards the rounds are put together from the
+    last one back, one join each, so the tables joined shrink like the edges and
+    no plan grows with the number of rounds. Rows with a NULL end and self-links
+    only name their nodes; an empty edge list gives an empty result.
     """
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).where("node IS NOT NULL").distinct()
     links = checkpointed(_undirected(edges.where("a IS NOT NULL AND b IS NOT NULL")))
@@ -31,15 +31,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         follow = checkpointed(both.groupBy("a").agg(F.min(rank("b")).alias("low")).select(
             "a", F.least(rank("a"), F.col("low"))["id"].alias("to")))
-        ends = links.join(follow, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
-        links = checkpointed(_undirected(ends.join(follow, "a").select(F.col("x").alias("a"), F.col("to").alias("b"))))
+        # Both sides are large in a large graph; as merge joins they leave nothing with the driver in a small one.
+        step = follow.hint("merge")
+        ends = links.join(step, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
+        links = checkpointed(_undirected(ends.join(step, "a").select(F.col("x").alias("a"), F.col("to").alias("b"))))
         followed.append(follow)
 
-    step = lambda labels, follow: labels.join(follow.withColumnRenamed("a", "root"), "root", "left").select(
-        "node", F.coalesce("to", "root").alias("root"))
-    labels = checkpointed(reduce(step, followed, nodes.withColumn("root", F.col("node"))))
-    smallest = checkpointed(labels.groupBy("root").agg(F.min("node").alias("component")))
-    return labels.join(smallest, "root").select("node", "component")
+    roots = followed.pop() if followed else nodes.select(F.col("node").alias("a"), F.col("node").alias("to"))
+    while followed:
+        roots = checkpointed(followed.pop().join(roots.toDF("to", "root").hint("merge"), "to", "left").select(
+            "a", F.coalesce("root", "to").alias("to")))
+    labels = checkpointed(nodes.join(roots.toDF("node", "root").hint("merge"), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root")))
+    smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return labels.join(smallest.hint("merge"), "root").select("node", "component")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
