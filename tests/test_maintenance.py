@@ -95,14 +95,16 @@ def test_replayed_and_late_batches_keep_the_winning_version(spark):
 def test_refreshed_features_follow_late_and_withdrawn_purchases(spark):
     root = _scratch()
     tables, target = root / "tables", str(root / "features")
-    shutil.copytree(data_root() / "sf0.001", tables)
+    tables.mkdir()
+    for file in (data_root() / "sf0.001").glob("*.parquet"):
+        shutil.copyfile(file, tables / file.name)
     source = spark.read.parquet(str(data_root() / "sf0.001" / "purchases.parquet"))
     day = jobs.purchase_features(spark, str(tables)).agg(F.min(F.to_date("purchase_release_datetime"))).first()[0]
 
     def refresh_with(purchases):
         folder = Path(tempfile.mkdtemp(prefix="purchases-", dir=root)) / "files"
         purchases.coalesce(1).write.parquet(str(folder))
-        shutil.copy(next(folder.glob("*.parquet")), tables / "purchases.parquet")
+        shutil.copyfile(next(folder.glob("*.parquet")), tables / "purchases.parquet")
         got = refresh_purchase_features(spark, str(tables), target).select(*FEATURE_COLUMNS)
         assert rows_of_spark(got) == rows_of_spark(jobs.purchase_features(spark, str(tables)))
         return {str(f.relative_to(target)) for f in Path(target).rglob("*.parquet")}
@@ -112,3 +114,12 @@ def test_refreshed_features_follow_late_and_withdrawn_purchases(spark):
     assert refresh_with(source) == complete
     without_day = refresh_with(source.where(F.to_date("released_at").isNull() | (F.to_date("released_at") != F.lit(day))))
     assert {Path(f).parent.name for f in complete ^ without_day} == {f"release_day={day}"}
+
+    # A purchase delivered twice whose two copies both change: the day must not look the same.
+    one = jobs.purchase_features(spark, str(tables)).agg(F.min("purchase_id")).first()[0]
+    chosen = F.col("purchase_id") == one
+    once = source.dropDuplicates(["purchase_id"])
+    doubled = once.unionByName(once.where(chosen))
+    before = refresh_with(doubled)
+    after = refresh_with(doubled.withColumn("total_value", F.when(chosen, F.lit(1)).otherwise(F.col("total_value")).cast("decimal(18,2)")))
+    assert len({Path(f).parent.name for f in before ^ after}) == 1

@@ -103,7 +103,8 @@ def read_added_state(spark: SparkSession, target: str) -> DataFrame:
 
 def _day_states(purchases: DataFrame) -> DataFrame:
     """Per release day, a summary of its purchase rows that changes when rows come, go or change."""
-    rows = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*purchases.columns)))
+    # Summed, not combined by XOR, in which two copies of a purchase would cancel out.
+    rows = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*purchases.columns).cast("decimal(20,0)")))
     return purchases.groupBy(F.to_date("released_at").alias("release_day")).agg(rows.cast("string").alias("day_state"))
 
 
