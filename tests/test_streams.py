@@ -195,3 +195,47 @@ def test_device_event_stream_restart(spark, events_feed):
     streams.purchase_device_events_stream(spark, tables, out, ck).awaitTermination()
     want = jobs.purchase_device_events(spark, str(data_root() / "sf0.01"))
     assert _rows(spark.read.parquet(out)) == _rows(want)
+
+
+def test_tracking_stream_corrects_purchases_when_events_arrive_later(spark):
+    from vitrine import jobs
+
+    scratch, events = _split_feed("customer_events", 3)
+    _, sold = _split_feed("purchases", 3)
+    feeds = {"purchases": sold, "customer_events": events}
+    out, ck, tables = str(scratch / "out"), str(scratch / "ck"), str(scratch / "tables")
+    dirs = {name: _feed_dir(scratch, name) for name in feeds}
+    # Purchases run ahead of their events at first; later events run ahead of purchases.
+    _deliver(sold[:2], dirs["purchases"])
+    _deliver(events[2:], dirs["customer_events"])
+    streams.purchase_tracking_stream(spark, tables, out, ck, files_per_batch=1).awaitTermination()
+    first = _rows(streams.tracked_purchases(spark, out))
+    _deliver(events[:2], dirs["customer_events"])
+    streams.purchase_tracking_stream(spark, tables, out, ck).awaitTermination()
+    _deliver(sold[2:], dirs["purchases"])
+    _deliver(sold[:1], dirs["purchases"], suffix="-again")
+    _deliver(events[:1], dirs["customer_events"], suffix="-again")
+    streams.purchase_tracking_stream(spark, tables, out, ck).awaitTermination()
+    got = _rows(streams.tracked_purchases(spark, out))
+    assert got == _rows(jobs.purchase_tracking_stream(spark, str(data_root() / "sf0.01")))
+    assert first - got and len(first) < len(got)
+
+
+def test_missed_payment_alerts_are_withdrawn_by_late_payments(spark):
+    from vitrine import jobs
+
+    scratch, pieces = _split_feed("purchases", 4)
+    feed = _feed_dir(scratch, "purchases")
+    out, ck, tables = str(scratch / "out"), str(scratch / "ck"), str(scratch / "tables")
+    for name in ("product_items", "subscriptions"):
+        shutil.copy(data_root() / "sf0.01" / f"{name}.parquet", scratch / "tables" / f"{name}.parquet")
+    subscriptions = load_table(spark, tables, "subscriptions")
+    _deliver(pieces[::2], feed)
+    streams.missed_payments_stream(spark, tables, out, ck, files_per_batch=1).awaitTermination()
+    first = _rows(streams.missed_payments(spark, out, subscriptions))
+    _deliver(pieces[1::2], feed)
+    _deliver(pieces[2:3], feed, suffix="-again")
+    streams.missed_payments_stream(spark, tables, out, ck).awaitTermination()
+    got = _rows(streams.missed_payments(spark, out, subscriptions))
+    assert got == _rows(jobs.missed_payments_stream(spark, str(data_root() / "sf0.01")))
+    assert first - got and got - first

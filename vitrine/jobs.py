@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.config import DEFAULT
-from vitrine.operators import audits, buyers, catalog, engagement, history, purchases, revenue, segments, sketches
+from vitrine.operators import (audits, baskets, buyers, catalog, engagement, history, influence, purchases, revenue, segments,
+                               sketches)
 from vitrine.plans import extracts, features, lifetime, reports
 from vitrine.sources import load_table
 
@@ -183,6 +184,11 @@ def missing_exchange_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.missing_exchange_rates(*_t(spark, tables_dir, "purchases", "exchange_rates"))
 
 
+def unpriced_gmv_at_last_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases without an exchange rate on their release day, priced at the latest earlier one."""
+    return revenue.unpriced_gmv_at_last_rate(*_t(spark, tables_dir, "purchases", "exchange_rates"))
+
+
 def exchange_rate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.exchange_rate_conflicts(*_t(spark, tables_dir, "exchange_rates"))
 
@@ -247,6 +253,11 @@ def course_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.course_progress(*_t(spark, tables_dir, "enrollments"))
 
 
+def checkout_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkout events grouped into sessions, and which of them end in a purchase."""
+    return engagement.checkout_sessions(*_t(spark, tables_dir, "customer_events"))
+
+
 def course_completion_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.course_completion_by_product(*_t(spark, tables_dir, "enrollments"))
 
@@ -280,6 +291,12 @@ def purchase_history_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
     return history.purchase_history_reconciliation(*_t(spark, tables_dir, "purchases", "purchase_history"))
 
 
+def course_access_after_refund(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers who used a course after its money had gone back."""
+    return history.course_access_after_refund(*_t(spark, tables_dir, "enrollments", "purchases", "purchase_history",
+                                                  "product_items", "products"))
+
+
 def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.linked_account_groups(*_t(spark, tables_dir, "purchase_history"))
 
@@ -379,6 +396,11 @@ def active_subscriptions_by_month(spark: SparkSession, tables_dir: str) -> DataF
     return reports.active_subscriptions_by_month(*_t(spark, tables_dir, "subscriptions"))
 
 
+def subscription_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of subscriptions still running at each month of age, per billing period."""
+    return reports.subscription_survival(*_t(spark, tables_dir, "subscriptions"))
+
+
 def new_buyer_country_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.new_buyer_country_mix(*_t(spark, tables_dir, "purchases", "accounts"))
 
@@ -414,6 +436,21 @@ def first_purchase_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, "purchases", "accounts", "commissions", "exchange_rates"))
 
 
+def ltv_by_first_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which product formats bring buyers who return and spend, with 95 % intervals."""
+    return lifetime.ltv_by_first_format(first_purchase_outcomes(spark, tables_dir), *_t(spark, tables_dir, "products"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules between products that the same buyers buy, for what to offer next."""
+    return baskets.products_bought_together(*_t(spark, tables_dir, "purchases", "product_items", "products"))
+
+
+def sales_network_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Affiliates and producers by their influence in the network of sales between them."""
+    return influence.sales_network_influence(*_t(spark, tables_dir, "purchases", "affiliations", "product_items", "products"))
+
+
 # Maintained tables and streams. Each run writes under a fresh folder of the session's shared
 # checkpoint folder and returns the table it published.
 
@@ -498,6 +535,26 @@ def purchase_device_events_stream(spark: SparkSession, tables_dir: str) -> DataF
                             ["origin_datetime", "purchase_transaction", "device"])
 
 
+def purchase_tracking_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases with the checkout event that tracked them, matched by the streaming job as both arrive."""
+    from vitrine.plans.lineage import run_dir
+    from vitrine.streaming import streams
+
+    root = run_dir(spark, "purchase_tracking_stream")
+    streams.purchase_tracking_stream(spark, tables_dir, f"{root}/output", f"{root}/checkpoint").awaitTermination()
+    return streams.tracked_purchases(spark, f"{root}/output")
+
+
+def missed_payments_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions whose next payment did not come in time, from payment dates kept by the streaming job."""
+    from vitrine.plans.lineage import run_dir
+    from vitrine.streaming import streams
+
+    root = run_dir(spark, "missed_payments_stream")
+    streams.missed_payments_stream(spark, tables_dir, f"{root}/output", f"{root}/checkpoint").awaitTermination()
+    return streams.missed_payments(spark, f"{root}/output", *_t(spark, tables_dir, "subscriptions"))
+
+
 # Lifetime-value models.
 
 def _described_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:

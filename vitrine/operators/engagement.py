@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitrine.config import DEFAULT, StudyConfig
 from vitrine.functions import month_key, timestamp_text, ts
@@ -61,6 +62,34 @@ def purchase_device_origin(purchases: DataFrame, events: DataFrame, cfg: StudyCo
     ).distinct()
 
 
+SESSION_GAP = 1800  # seconds
+
+
+def checkout_sessions(events: DataFrame, gap: int = SESSION_GAP, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Checkout events of each transaction grouped into sessions: more than ``gap`` seconds of quiet start a new one.
+
+    Events within one ``gap``-long slot of the clock are always in one session.
+    They are summed per transaction and slot first, so a transaction with very
+    many events sends one row per slot and task into the shuffle. Device ids name
+    kinds of devices, so their sets stay small.
+    """
+    slot = F.floor(F.timestamp_diff("MICROSECOND", ts("1970-01-01 00:00:00"), F.col("occurred_at")) / (gap * 1_000_000))
+    slots = events.where(F.col("transaction_code").isNotNull()).select(
+        "event_id", "transaction_code", "occurred_at", "device_id", "event_type_id").dropDuplicates(["event_id"]).groupBy(
+        "transaction_code", slot.alias("slot")).agg(
+        F.min("occurred_at").alias("first"), F.max("occurred_at").alias("last"), F.count(F.lit(1)).alias("events"),
+        F.collect_set("device_id").alias("devices"), F.max(F.col("event_type_id") == cfg.purchase_event_type).alias("bought"))
+    order = Window.partitionBy("transaction_code").orderBy("slot")
+    quiet = F.timestamp_diff("MICROSECOND", F.lag("last").over(order), F.col("first"))
+    return slots.withColumn("starts", F.when(quiet > gap * 1_000_000, 1).otherwise(0)).withColumn(
+        "session", F.sum("starts").over(order)).groupBy("transaction_code", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("devices")))).cast("bigint").alias("devices"),
+        F.coalesce(F.max("bought"), F.lit(False)).alias("has_purchase"),
+    ).select(F.col("transaction_code").alias("purchase_transaction"), "session_start", "session_end", "events", "devices",
+             "has_purchase")
+
+
 def device_share_by_month(events: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per month and device, distinct transactions with a purchase event and their share of the month."""
     base = purchase_events(events, cfg).where(F.col("transaction_code").isNotNull()).select(

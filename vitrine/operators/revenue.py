@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitrine.config import DEFAULT, StudyConfig
 from vitrine.functions import bucket_key, presence_label
@@ -98,6 +99,32 @@ def purchase_gmv_brl(purchases: DataFrame, rates: DataFrame, cfg: StudyConfig =
     )
 
 
+def unpriced_gmv_at_last_rate(purchases: DataFrame, rates: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """In-window purchases without a rate on their release day, priced at the latest earlier rate into BRL.
+
+    Only the distinct release days and currencies are lined up with the rates, at
+    most one row per day of the calendar and currency, so no currency's purchases
+    meet in one task. They find the rate before them by their order in time, and
+    the purchases look their day up. A day with several rates counts with its
+    smallest. Later rates are never used.
+    """
+    foreign = F.col("currency").isNotNull() & (F.col("currency") != cfg.base_currency)
+    known = rate_bounds(rates, cfg).select(F.col("_fc").alias("currency"), F.col("_rd").alias("day"), F.col("_rmin").alias("rate"))
+    base = window_purchases(purchases, cfg).where(foreign).select(
+        "purchase_id", "currency", "release_date", gross_amount().alias("gross_amount"))
+    unpriced = base.join(known.select("currency", F.col("day").alias("release_date")), ["currency", "release_date"], "left_anti")
+    days = unpriced.where(F.col("release_date").isNotNull()).select(
+        "currency", F.col("release_date").alias("day"), F.lit(None).cast("decimal(12,6)").alias("rate")).distinct()
+    before = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    rate = F.when(F.col("rate").isNotNull(), F.struct("day", "rate"))
+    last = days.unionByName(known).withColumn("last", F.last(rate, ignorenulls=True).over(before)).where("rate IS NULL").select(
+        "currency", F.col("day").alias("release_date"), "last")
+    return unpriced.join(last, ["currency", "release_date"], "left").select(
+        "purchase_id", "currency", "release_date", F.col("gross_amount").cast("decimal(38,2)").alias("gross_amount"),
+        F.col("last.day").alias("rate_date"), F.col("last.rate").alias("rate"),
+        (F.col("gross_amount") * F.col("last.rate")).cast("decimal(38,8)").alias("gmv_value_brl"))
+
+
 def missing_exchange_rates(purchases: DataFrame, rates: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Release days and foreign currencies of in-window purchases with no same-day rate into BRL."""
     base = window_purchases(purchases, cfg).where(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT, StudyConfig
-from vitrine.functions import bucket_key, first_of
+from vitrine.functions import bucket_key, first_of, format_label
 from vitrine.operators.purchases import cohort_purchases, distinct_purchases, window_purchases
 from vitrine.operators.revenue import with_gmv
 
@@ -115,3 +117,40 @@ def first_purchase_outcomes(features: DataFrame, purchases: DataFrame, accounts:
             F.coalesce(F.col("_value"), F.lit(0)).cast("decimal(38,8)").alias("value_brl"),
         )
     )
+
+
+# Chances that a buyer is drawn more than 0, 1, 2 ... times when as many buyers are drawn as there are.
+_DRAWN_MORE = [1 - sum(math.exp(-1) / math.factorial(i) for i in range(k + 1)) for k in range(12)]
+
+
+def ltv_by_first_format(outcomes: DataFrame, products: DataFrame, draws: int = 1000, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per format of the first purchase's product: buyers, how many return, what they spend, and how sure that is.
+
+    The low and high columns bound the middle 95 % of each figure over ``draws``
+    bootstrap samples. Every buyer is in every sample as often as a Poisson draw
+    with mean 1 says, made from the buyer's id and the sample's number. So one pass
+    over the buyers sums up all samples, no sample is put together anywhere, and
+    reruns agree.
+    """
+    label = products.select("product_id", format_label("format_id", cfg.format_labels).alias("product_category"))
+    buyers = outcomes.join(label, "product_id", "left").select(
+        "user_buyer_id", "product_category", (F.col("later_purchases") > 0).cast("double").alias("returned"),
+        F.col("value_brl").cast("double").alias("value"))
+    chance = F.shiftrightunsigned(F.xxhash64("user_buyer_id", "sample"), 11) / float(1 << 53)
+    times = sum((F.when(chance < more, 1.0).otherwise(0.0) for more in _DRAWN_MORE[1:]), F.when(chance < _DRAWN_MORE[0], 1.0).otherwise(0.0))
+    # Sample 0 holds every buyer once and gives the figures themselves.
+    samples = buyers.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(draws)))).withColumn(
+        "times", F.when(F.col("sample") == 0, 1.0).otherwise(times)).where("times > 0").groupBy("product_category", "sample").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        (F.sum(F.col("times") * F.col("returned")) / F.sum("times")).alias("rate"),
+        (F.sum(F.col("times") * F.col("value")) / F.sum("times")).alias("mean"),
+        F.min("value").alias("least"), F.max("value").alias("most"))
+    drawn = lambda c: F.when(F.col("sample") > 0, F.col(c))
+    whole = lambda c: F.max(F.when(F.col("sample") == 0, F.col(c)))
+    # Rounding may carry a mean of equal values past them.
+    bound = lambda c, share: F.greatest(F.least(F.percentile(drawn(c), F.lit(share)), whole("most")), whole("least"))
+    return samples.groupBy("product_category").agg(
+        whole("buyers").alias("buyers"), whole("rate").alias("repurchase_rate"),
+        F.percentile(drawn("rate"), F.lit(0.025)).alias("repurchase_low"),
+        F.percentile(drawn("rate"), F.lit(0.975)).alias("repurchase_high"),
+        whole("mean").alias("mean_value_brl"), bound("mean", 0.025).alias("value_low"), bound("mean", 0.975).alias("value_high"))

@@ -415,3 +415,35 @@ def new_buyer_country_mix(purchases: DataFrame, accounts: DataFrame, cfg: StudyC
                           F.upper(F.trim(F.col("country"))).alias("country"))
     return buyers.join(acc, "user_buyer_id").groupBy("creation_month", "country").agg(
         F.count(F.lit(1)).alias("buyers"))
+
+
+OBSERVED_UNTIL = "2023-07-01 00:00:00"
+
+
+def subscription_survival(subscriptions: DataFrame, until: str = OBSERVED_UNTIL, month_days: int = 30) -> DataFrame:
+    """Share of subscriptions still running at each month of age, per billing period (Kaplan-Meier estimate).
+
+    A subscription still running at ``until`` counts as at risk up to its present
+    age and then leaves the estimate without counting as cancelled. Ages are
+    whole days, so each billing period is reduced to one row per day of age before
+    anything is ordered.
+    """
+    end = ts(until)
+    cancelled = F.coalesce(F.col("cancelled_at") < end, F.lit(False))
+    seconds = F.timestamp_diff("SECOND", F.col("started_at"), F.when(cancelled, F.col("cancelled_at")).otherwise(end))
+    ages = subscriptions.where(F.col("started_at") < end).select(
+        "subscription_id", "billing_period", F.floor(F.greatest(seconds, F.lit(0)) / 86400).alias("age"), cancelled.alias("cancelled"),
+    ).dropDuplicates(["subscription_id"]).groupBy("billing_period", "age").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("cancelled"), True)).alias("cancelled"))
+    older = Window.partitionBy("billing_period").orderBy(F.col("age").desc())
+    months = ages.withColumn("at_risk", F.sum("n").over(older)).groupBy(
+        "billing_period", F.floor(F.col("age") / month_days).cast("int").alias("age_month")).agg(
+        F.sum("n").alias("n"), F.product(1 - F.col("cancelled") / F.col("at_risk")).alias("kept"))
+    every = months.groupBy("billing_period").agg(F.max("age_month").alias("last")).select(
+        "billing_period", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("age_month"))
+    same = F.col("e.billing_period").eqNullSafe(F.col("m.billing_period")) & (F.col("e.age_month") == F.col("m.age_month"))
+    by_month = Window.partitionBy("billing_period").orderBy("age_month")
+    return every.alias("e").join(months.alias("m"), same, "left").select("e.*", "n", "kept").select(
+        "billing_period", "age_month",
+        F.sum("n").over(by_month.rowsBetween(0, Window.unboundedFollowing)).alias("at_risk"),
+        F.coalesce(F.product("kept").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)).alias("survival"))

@@ -23,7 +23,6 @@ for example when a first run meets a long backlog.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.config import DEFAULT, StudyConfig
-from vitrine.functions import in_window, ts
+from vitrine.functions import first_of, in_window, ts
 from vitrine.operators.engagement import device_or_others
 from vitrine.operators.history import latest_versions
-from vitrine.operators.revenue import with_gmv
+from vitrine.operators.revenue import with_gmv, with_subscription
 from vitrine.plans.lineage import checkpointed
 from vitrine.plans.tables import (
     append_new_rows,
@@ -102,12 +101,13 @@ def events_dedup_stream(spark: SparkSession, tables_dir: str, output: str, check
 
 
 def _start_totals(totals: DataFrame, output: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    """Append the totals that each batch changed to ``output``, stamped with the time of writing.
+    """Append the totals that each batch changed to ``output``, stamped with the batch's number.
 
-    A batch replayed after a failure appends the same totals again, which readers of the newest row don't notice.
+    Batches are numbered in the checkpoint, so their order survives restarts on other machines. A batch replayed
+    after a failure appends the same totals again, which readers of the newest row don't notice.
     """
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch.withColumn("written_ns", F.lit(time.time_ns())).write.mode("append").parquet(output)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output)
 
     writer = totals.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
@@ -117,8 +117,8 @@ def _start_totals(totals: DataFrame, output: str, checkpoint: str, available_now
 def latest_rows(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
     """The newest row of each key in a table of totals written by one of the counting jobs."""
     rows = spark.read.parquet(path)
-    payload = [c for c in rows.columns if c not in key and c != "written_ns"]
-    newest = F.max(F.struct("written_ns", *payload)).alias("_row")
+    payload = [c for c in rows.columns if c not in key and c != "batch_id"]
+    newest = F.max(F.struct("batch_id", *payload)).alias("_row")
     return rows.groupBy(*key).agg(newest).select(*key, *[f"_row.{c}" for c in payload])
 
 
@@ -216,6 +216,81 @@ def purchase_device_events_stream(spark: SparkSession, tables_dir: str, output:
     return writer.format("parquet").option("path", output).trigger(**trigger).start()
 
 
+TRACKED = ["purchase_id", "purchase_transaction", "event_id", "tracked_at", "device"]
+
+
+def purchase_tracking_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str, available_now: bool = True,
+                             seconds: int = 900, cfg: StudyConfig = DEFAULT, files_per_batch: int | None = None) -> StreamingQuery:
+    """Match purchases with the purchase events of their transaction at most ``seconds`` before or after the order.
+
+    Both feeds are joined as they arrive, whichever is ahead. Every purchase is
+    written once by itself and once per matching event; read each one's best row
+    so far with :func:`tracked_purchases`.
+    """
+    sold = read_feed(spark, tables_dir, "purchases", files_per_batch).where(F.col("ordered_at").isNotNull()).select(
+        "purchase_id", F.col("transaction_code").alias("purchase_transaction"), "ordered_at").dropDuplicates(["purchase_id"])
+    tracked = read_feed(spark, tables_dir, "customer_events", files_per_batch).where(
+        (F.col("event_type_id") == cfg.purchase_event_type) & F.col("transaction_code").isNotNull()).select(
+        "event_id", "transaction_code", F.col("occurred_at").alias("tracked_at"), F.col("device_name").alias("device"),
+    ).dropDuplicates(["event_id"])
+    reach = F.make_dt_interval(secs=F.lit(seconds))
+    near = F.col("tracked_at").between(F.col("ordered_at") - reach, F.col("ordered_at") + reach)
+    matches = sold.join(tracked, (F.col("purchase_transaction") == F.col("transaction_code")) & near).select(*TRACKED)
+    alone = sold.select("purchase_id", "purchase_transaction", F.lit(None).cast("bigint").alias("event_id"),
+                        F.lit(None).cast("timestamp_ntz").alias("tracked_at"), F.lit(None).cast("string").alias("device"))
+    writer = alone.unionByName(matches).writeStream.queryName("purchase_tracking").option("checkpointLocation", checkpoint)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.format("parquet").option("path", output).trigger(**trigger).start()
+
+
+def tracked_purchases(spark: SparkSession, output: str) -> DataFrame:
+    """Each purchase written by :func:`purchase_tracking_stream` with its earliest event, or none if tracking missed it."""
+    best = first_of([("tracked_at", "asc_nulls_last"), ("event_id", "asc_nulls_last")], TRACKED[1:])
+    return spark.read.parquet(output).groupBy("purchase_id").agg(best.alias("best")).select(
+        "purchase_id", *[f"best.{c}" for c in TRACKED[1:]])
+
+
+def missed_payments_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str, available_now: bool = True,
+                           cfg: StudyConfig = DEFAULT, files_per_batch: int | None = None) -> StreamingQuery:
+    """Maintain the payment dates of every subscription from the purchase feed.
+
+    Late purchases add their own date. The state holds each date once, so it is
+    bounded by the calendar for a subscription of any size. The dates of all
+    purchases, kept under no subscription, tell how far the feed has come. Read
+    the alerts with :func:`missed_payments`.
+    """
+    items, subscriptions = (load_table(spark, tables_dir, n) for n in ("product_items", "subscriptions"))
+    billed = with_subscription(items.select("item_id", "item_bucket", "subscription_id", "subscription_bucket"), subscriptions,
+                               cfg).where("subscription_id IS NOT NULL").select("item_id", "item_bucket", "subscription_id")
+    paid = read_feed(spark, tables_dir, "purchases", files_per_batch).where(F.col("released_at").isNotNull()).select(
+        "item_id", "item_bucket", F.to_date("released_at").alias("paid_date"))
+    dates = paid.join(billed, ["item_id", "item_bucket"], "left").select("paid_date", F.explode(F.array_distinct(
+        F.array("subscription_id", F.lit(None).cast("bigint")))).alias("subscription_id"))
+    totals = dates.groupBy("subscription_id").agg(F.collect_set("paid_date").alias("paid_dates"))
+    return _start_totals(totals, output, checkpoint, available_now, "missed_payments")
+
+
+def missed_payments(spark: SparkSession, output: str, subscriptions: DataFrame) -> DataFrame:
+    """Payments that were not followed by another within the billing period, as of the latest purchase seen.
+
+    One row per subscription and payment date whose next payment is overdue:
+    when it was due, and when the subscription was paid again, if ever. A
+    subscription cancelled by the due date owes nothing.
+    """
+    dates = latest_rows(spark, output, ["subscription_id"])
+    latest = dates.where("subscription_id IS NULL").agg(F.max(F.array_max("paid_dates"))).first()[0]
+    paid = dates.join(subscriptions.select("subscription_id", "billing_period", "cancelled_at").where("billing_period > 0"),
+                      "subscription_id").withColumn("paid_dates", F.array_sort("paid_dates"))
+    following = F.arrays_zip(F.col("paid_dates").alias("paid_date"),
+                             F.slice("paid_dates", F.lit(2), F.size("paid_dates")).alias("paid_again_date"))
+    due = F.date_add("paid_date", F.col("billing_period"))
+    return paid.select("subscription_id", "billing_period", "cancelled_at", F.inline(following)).withColumn("due_date", due).where(
+        (F.col("paid_again_date").isNull() | (F.col("paid_again_date") > F.col("due_date")))
+        & (F.col("due_date") < F.lit(latest))
+        & (F.col("cancelled_at").isNull() | (F.to_date("cancelled_at") > F.col("due_date")))
+    ).select("subscription_id", "paid_date", "due_date", "paid_again_date")
+
+
 def read_output(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The maintained table at ``path`` with ``columns``; empty with no files yet is an error."""
     if not path_exists(spark, path):
@@ -226,5 +301,5 @@ def read_output(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 __all__ = [
     "read_feed", "purchase_state_stream", "events_dedup_stream", "purchase_events_per_hour_stream",
     "gmv_by_release_day_stream", "shared_transaction_alerts_stream", "purchase_device_events_stream", "latest_rows",
-    "read_output",
+    "purchase_tracking_stream", "tracked_purchases", "missed_payments_stream", "missed_payments", "read_output",
 ]
