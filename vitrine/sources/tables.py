@@ -136,6 +136,15 @@ def _same_shape(stored: T.DataType, declared: T.DataType) -> bool:
     return stored == declared
 
 
+def storage_of(uri: str) -> tuple:
+    """pyarrow's file system for an address as Spark writes it, and the path on it."""
+    from pyarrow import fs
+
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def stored_schemas(spark: SparkSession, path: str) -> DataFrame:
     """Each distinct schema found among the Parquet files under ``path`` (as JSON), with one file that has it.
 
@@ -143,16 +152,13 @@ def stored_schemas(spark: SparkSession, path: str) -> DataFrame:
     one that pyarrow reaches by its address (local or shared folders, HDFS, S3, GCS).
     """
     def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs, parquet
+        from pyarrow import parquet
         from pyspark.sql.pandas.types import from_arrow_schema
 
         for batch in batches:
             found = []
             for file in batch["path"]:
-                if file.startswith("file:"):
-                    storage, location = fs.LocalFileSystem(), "/" + file.removeprefix("file:").lstrip("/")
-                else:
-                    storage, location = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                storage, location = storage_of(file)
                 schema = parquet.read_schema(location, filesystem=storage)
                 found.append(from_arrow_schema(schema, prefer_timestamp_ntz=True).json())
             yield pd.DataFrame({"file": batch["path"], "schema": found})
