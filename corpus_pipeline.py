@@ -1,7 +1,8 @@
 """Cleaning, mixing and sharding a corpus of documents, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame that is stored
-before the next stage reads it, so a failed run can go on from its last stage.
+before the next stage reads it. Run it again with the folder of a failed run to go
+on after that run's last complete stage.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import contamination, mixing, near_duplicates, sharding, toxicity
 from vitrine.llm.jobs import corpus_table
 from vitrine.plans.lineage import run_dir
+from vitrine.plans.tables import path_exists
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,11 +51,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is kept under the shared folder."""
-    docs, folder = corpus_table(spark, tables_dir, "documents"), run_dir(spark, "corpus-pipeline")
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table; each stage's result is kept in ``folder``, by default a new shared one."""
+    docs, folder = corpus_table(spark, tables_dir, "documents"), folder or run_dir(spark, "corpus-pipeline")
     for number, (name, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}-{name}"
-        stage(spark, docs, tables_dir).write.parquet(path)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, tables_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs

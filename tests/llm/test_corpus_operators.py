@@ -271,3 +271,59 @@ def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, tmp_path):
             got = stage(spark, table, str(tmp_path))
             assert set(table.columns) <= set(got.columns), name
             got.collect()
+
+
+def test_toxicity_reads_long_words_and_unspaced_writing(spark):
+    # Insults made up for the test, inside texts without spaces and at the end of a very long word.
+    r = random.Random(6)
+    plain = lambda: "".join(chr(r.randrange(0x4E00, 0x4E00 + 600)) for _ in range(300))
+    rows = []
+    for i in range(1200):
+        text, toxic = plain(), i % 4 == 0
+        rows.append((i, text[:100] + "蠢猪滚蛋" * toxic + text[100:]))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs(spark, rows), labels)
+    assert [s >= toxicity.TOXIC for s in model.scores(t for _, t in rows[800:])] == [i % 4 == 0 for i, _ in rows[800:]]
+    assert toxicity.distinct_words("Ab ก้ 我x " + "y" * 90) == {"ab", "ก้", "我", "x", "y" * 90}
+
+
+def test_blocks_of_a_mix_stay_even_for_texts_of_little_prose(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    seen = []
+    total = mixing.with_running_total
+    monkeypatch.setattr(mixing, "with_running_total", lambda rows, *names: seen.append(rows) or total(rows, *names))
+    rows = [(i, "1234567890 " * 5 if i % 3 else words(i, 9), None, "s") for i in range(3000)]
+    mixing.mix_sources(docs(spark, rows)).count()
+    blocks = [r["count"] for r in seen[0].groupBy(F.floor(F.col("_place") * 20)).count().collect()]
+    assert len(blocks) == 20 and max(blocks) < 2 * 3000 / 20
+
+
+def test_mixed_documents_keep_any_column(spark):
+    rows = spark.createDataFrame([(i, f"text {i}", "s", 7, "x", "y") for i in range(9)],
+                                 "doc_id long, text string, source string, _id int, copies string, `a.b` string")
+    got = mixing.mixed_documents(rows)
+    assert got.columns == rows.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_pipeline_goes_on_from_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    import corpus_pipeline
+
+    tables, folder = f"{tmp_path}/tables", f"{tmp_path}/run"
+    rows = [(i, words(i % 80, 60), "en", f"s{i % 3}") for i in range(100)]
+    docs(spark, rows).write.parquet(f"{tables}/documents.parquet")
+    spark.createDataFrame([(i, 0) for i in range(50)], "doc_id long, toxic int").write.parquet(f"{tables}/labels.parquet")
+    spark.createDataFrame([(1, words(5, 30))], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    stages = list(corpus_pipeline.STAGES)
+
+    def fails(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], ("mixing", fails), stages[4]])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, tables, folder)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, fails) for name, _ in stages[:3]), *stages[3:]])
+    got = corpus_pipeline.run(spark, tables, folder).collect()
+    assert {r.doc_id for r in got} <= set(range(80)) - {5} and all(0 <= r.shard < 40 for r in got)
+    kept = spark.read.parquet(f"{folder}/3-decontamination")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(80) if i != 5]

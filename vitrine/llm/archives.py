@@ -18,11 +18,11 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.plans.lineage import checkpointed
+from vitrine.sources import storage_of
 
 FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
@@ -92,7 +92,7 @@ class _Archive:
     def __init__(self, folder: str):
         # A new name for each attempt: a task that is run again never touches the files of a lost one.
         self.uri = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        files, path = fs.FileSystem.from_uri(self.uri)
+        files, path = storage_of(self.uri)
         files.create_dir(path.rpartition("/")[0], recursive=True)
         self.out, self.size, self.frames = files.open_output_stream(path, compression=None), 0, []
         self.compressor = zstandard.ZstdCompressor()
@@ -196,7 +196,7 @@ def read_records(index: DataFrame, payload: bool = True) -> DataFrame:
             for row in batch.to_pylist():
                 if at != (row["archive"], row["frame_start"]):
                     at = (row["archive"], row["frame_start"])
-                    files, path = fs.FileSystem.from_uri(row["archive"])
+                    files, path = storage_of(row["archive"])
                     with files.open_input_file(path) as archive:
                         archive.seek(row["frame_start"])
                         frame = unpack.decompressobj().decompress(archive.read(row["frame_size"]))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.shingles import mixed
+from vitrine.llm.shingles import SPACELESS, mixed
 
 MOST_EDITS = 0.2
 BLOCK_BYTES = 1_000_000
@@ -28,9 +28,6 @@ FILTER_BITS = 18
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-# Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
-_SPACELESS = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
-                        "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 _WIDE_PUNCTUATION = re.compile("[\u3000-\u3004\u3008-\u303f\u30fb\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 MATCHES = "array<struct<item_id: bigint, start: int, edits: int>>"
@@ -44,7 +41,7 @@ def plain_words(text: str | None) -> list[bytes]:
     """
     text = text or ""
     if not text.isascii():
-        text = _SPACELESS.sub(r" \g<0> ", _WIDE_PUNCTUATION.sub(" ", text))
+        text = SPACELESS.sub(r" \g<0> ", _WIDE_PUNCTUATION.sub(" ", text))
     return text.encode().translate(_LOWER, _PUNCTUATION).split()
 
 

@@ -17,6 +17,7 @@ from vitrine.plans.lineage import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 MARKUP = "0123456789|<>{}[]=_*#\\/"
+WEIGHT_LEVELS = 10
 
 
 def word_count(text: str) -> F.Column:
@@ -79,12 +80,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     """
     sized = checkpointed(docs.select(
         "doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
-        word_count("text").alias("size"), (-F.log(uniform(seed, F.col("doc_id"))) / prose_share("text")).alias("_key")))
-    totals = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
+        word_count("text").alias("size"), prose_share("text").alias("_weight"),
+    ).withColumn("_key", -F.log(uniform(seed, F.col("doc_id"))) / F.col("_weight")))
+    level = F.ceil(F.col("_weight") * WEIGHT_LEVELS)
+    totals = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.array(*[
+        F.count(F.when(level == i, True)) / F.count(F.lit(1)) for i in range(1, WEIGHT_LEVELS + 1)]).alias("_levels"))
     targets = checkpointed(source_targets(cycled_weights(totals, weights), max_epochs).drop("weight", "source"))
 
-    drawn = with_running_total(sized.withColumn("_place", 1 - F.exp(-F.col("_key"))), "source_key", "_place", "doc_id",
-                               "size", "_upto")
+    # The share of the source's documents expected before a key: it spreads them evenly, whatever their weights.
+    later = sum(F.col("_levels")[i - 1] * F.exp(-F.col("_key") * (i / WEIGHT_LEVELS)) for i in range(1, WEIGHT_LEVELS + 1))
+    placed = checkpointed(sized.join(targets.select("source_key", "_levels"), "source_key").select(
+        *sized.columns, F.greatest(1 - later, F.lit(0.0)).alias("_place")))
+    drawn = with_running_total(placed, "source_key", "_place", "doc_id", "size", "_upto")
     epochs = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     rest = F.col("target") - epochs * F.col("source_size")
     sampled = (F.col("_upto") - F.col("size") / 2 <= rest) & (rest > 0)
@@ -98,6 +105,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max
 
     Rows that repeat a doc_id, NULL included, are taken equally often.
     """
-    mix = mix_sources(docs, weights, max_epochs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return docs.join(mix.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    mix = mix_sources(docs, weights, max_epochs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    # Numbered names can't clash with those added here.
+    numbered = [f"column {i}" for i in range(len(docs.columns))]
+    own_id = F.col(f"`{numbered[docs.columns.index('doc_id')]}`")
+    return docs.toDF(*numbered).join(mix, own_id.eqNullSafe(F.col("doc_id"))).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*numbered).toDF(*docs.columns)

@@ -18,24 +18,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.shingles import shingle_set
+from vitrine.llm.shingles import SPACELESS, shingle_set
 from vitrine.llm.totals import uniform
 from vitrine.plans.lineage import checkpointed
 
 # The classifier is fitted on a sample of about so many labelled documents.
 TRAINING_DOCS = 20_000
+# Words and beginnings that the lexicon holds at most, the most telling first.
 MOST_TERMS = 500
 LEAST_DOCS, LEAST_PRECISION = 4, 0.8
 STEMS = range(4, 9)
-LONGEST_WORD = 40
+# Scripts without spaces between words are read as groups of so many characters.
+GROUPS = range(2, 5)
 WORD_VOTERS = 3
-KNOWN_WORDS = 300_000
-PENDING_TERMS = 1_000_000
+KNOWN_CHARS = 3_000_000
+PENDING_CHARS = 10_000_000
 RIDGE = 0.01
 # Texts that score as much or more count as toxic.
 TOXIC = 0.7
 
 WORDS = re.compile(r"[^\W\d_]+")
+SPACELESS_RUN = re.compile(f"{SPACELESS.pattern}+")
 SHOUTING = re.compile(r"(?:\b[^\W\d_a-z]{3,}\b\W+){3}|!{2}")
 # Common insults in four languages.
 INSULTS = frozenset("""
@@ -46,6 +49,16 @@ INSULTS = frozenset("""
 """.split())
 
 
+def distinct_words(text: str | None) -> set[str]:
+    """Words of a text in lower case; of unspaced writing, every group of neighbouring characters."""
+    text = (text or "").lower()
+    if text.isascii() or not SPACELESS.search(text):
+        return set(WORDS.findall(text))
+    runs = SPACELESS_RUN.findall(text)
+    return {*WORDS.findall(SPACELESS.sub(" ", text)), *(r for r in runs if len(r) < GROUPS[0]),
+            *(r[i:i + n] for r in runs for n in GROUPS for i in range(len(r) - n + 1))}
+
+
 def terms(word: str) -> list[str]:
     """A word and, marked by a star, its proper beginnings: insults are inflected."""
     return [word, *(f"{word[:n]}*" for n in STEMS if n < len(word))]
@@ -61,15 +74,17 @@ class Voters:
         self.patterns = WORD_VOTERS + len(STEMS)
         self.count = self.patterns + 4
         self.known: dict[str, tuple[int, ...]] = {}
+        self.known_chars = 0
 
     def _hits(self, word: str) -> tuple[int, ...]:
-        return tuple(self.lexicon[t] for t in terms(word) if t in self.lexicon) if len(word) <= LONGEST_WORD else ()
+        self.known_chars += len(word)
+        return tuple(self.lexicon[t] for t in terms(word) if t in self.lexicon)
 
     def features(self, text: str | None) -> list[int]:
         """Numbers of the voters that vote toxic, followed by ``count`` plus the number of each term the text has."""
-        words = set(WORDS.findall((text or "").lower()))
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        words = distinct_words(text)
+        if self.known_chars > KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
         hits = [self.known[w] if w in self.known else self.known.setdefault(w, self._hits(w)) for w in words]
         marked = sum(map(bool, hits))
         found = set().union(*hits) if marked else set()
@@ -118,6 +133,7 @@ def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = RIDGE, rounds: int =
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(term, toxic, docs) of (toxic, text) rows: how many documents, and toxic ones, have each term."""
     pending: dict[str, list[int]] = {}
+    size = 0
 
     def rows() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(list(pending), pa.string()),
@@ -126,14 +142,16 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for toxic, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words = {w for w in WORDS.findall((text or "").lower()) if len(w) <= LONGEST_WORD}
-            for term in {t for w in words for t in terms(w)}:
-                count = pending.setdefault(term, [0, 0])
-                count[0] += toxic
-                count[1] += 1
-            if len(pending) > PENDING_TERMS:
+            for term in {t for w in distinct_words(text) for t in terms(w)}:
+                if term not in pending:
+                    pending[term] = [0, 0]
+                    size += len(term)
+                pending[term][0] += toxic
+                pending[term][1] += 1
+            if size > PENDING_CHARS:
                 yield rows()
                 pending.clear()
+                size = 0
     yield rows()
 
 
@@ -170,17 +188,18 @@ class ToxicityModel:
             yield float(1 / (1 + np.exp(-odds)))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS,
+                   most_terms: int = MOST_TERMS) -> ToxicityModel:
     """Fit the model on about ``training_docs`` of the documents (doc_id, text) that ``labels`` (doc_id, toxic) covers.
 
-    The sample is drawn by hash, so the same tables give the same model. NULL
-    labels teach nothing. Without any label every text scores one half.
+    The lexicon holds the ``most_terms`` most telling terms. The sample is drawn
+    by hash, so the same tables give the same model. NULL labels teach nothing. Without any label every text scores one half.
     """
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
     sampled = uniform("toxicity", F.col("doc_id")) < training_docs / max(labels.count(), 1)
     sample = checkpointed(docs.select("doc_id", "text").where(sampled).join(labels.where(sampled), "doc_id")
                           .select("toxic", "text"))
-    lexicon = toxic_terms(sample)
+    lexicon = toxic_terms(sample, most_terms)
     voters = Voters(lexicon)
 
     @F.arrow_udf("array<int>")
