@@ -327,3 +327,16 @@ def test_pipeline_goes_on_from_its_last_complete_stage(spark, tmp_path, monkeypa
     assert {r.doc_id for r in got} <= set(range(80)) - {5} and all(0 <= r.shard < 40 for r in got)
     kept = spark.read.parquet(f"{folder}/3-decontamination")
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(80) if i != 5]
+
+
+def test_few_passages_with_the_most_edits_are_missed():
+    r = random.Random(8)
+    items = [(n, words(10_000 + n, 5 + n % 14, "q")) for n in range(2000)]
+    edited = []
+    for _, text in items:
+        changed = text.split()
+        for place in r.sample(range(len(changed)), len(changed) // 5):
+            changed[place] = r.choice(["", "new", f"new {changed[place]}"])
+        edited.append(" ".join(["before", *changed, "after"]))
+    found = contamination.PassageFinder(items).find(edited)
+    assert sum(i in {m["item_id"] for m in matches} for (i, _), matches in zip(items, found, strict=True)) >= 0.99 * len(items)
