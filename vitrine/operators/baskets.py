@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,25 @@ def products_bought_together(purchases: DataFrame, items: DataFrame, products: D
     baskets = bought.select("buyer_id").distinct().count()
     least = max(least_buyers, -(-baskets * least_per_thousand // 1000))
     popular = checkpointed(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= least))
-    filled = checkpointed(bought.join(popular, "product_id").groupBy("buyer_id").agg(F.collect_list("product_id").alias("items")))
-    # Half a basket less than the least number is above every smaller one, whatever the division rounds to.
-    share = (least - 0.5) / max(filled.count(), 1)
-    sets = checkpointed(FPGrowth(minSupport=min(share, 1.0)).fit(filled).freqItemsets.select(
-        F.sort_array("items").alias("items"), F.col("freq").alias("buyers")))
+    own = checkpointed(bought.join(popular, "product_id").select("buyer_id", "product_id"))
+    # Sets grow by one product a round, in ascending order, and only frequent ones grow on.
+    held = own.select("buyer_id", F.array("product_id").alias("items"), F.col("product_id").alias("last"))
+    levels = [popular.select(F.array("product_id").alias("items"), "buyers")]
+    pairs = None
+    while True:
+        if pairs is None:
+            grown = held.join(own.withColumnRenamed("product_id", "next"), "buyer_id").where("next > last")
+        else:
+            grown = held.join(pairs, "last").join(own.withColumnRenamed("product_id", "next"), ["buyer_id", "next"])
+        grown = grown.select("buyer_id", F.array_append("items", F.col("next")).alias("items"), F.col("next").alias("last"))
+        frequent = checkpointed(grown.groupBy("items").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= least))
+        if frequent.isEmpty():
+            break
+        levels.append(frequent)
+        held = checkpointed(grown.join(frequent.select("items"), "items", "left_semi"))
+        if pairs is None:
+            pairs = frequent.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("next"))
+    sets = checkpointed(reduce(DataFrame.unionByName, levels))
     return sets.where(F.size("items") > 1).select("items", "buyers", F.explode("items").alias("consequent")).withColumn(
         "antecedent", F.array_remove("items", F.col("consequent"))).join(
         sets.toDF("antecedent", "before"), "antecedent").join(
