@@ -7,6 +7,8 @@ import hashlib
 import os
 import random
 import textwrap
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -181,6 +183,37 @@ def test_language_model_sums_to_one(spark):
     assert (p.sum(axis=0) <= 1 + 1e-6).all() and (p.sum(axis=0) > 0.8).all()
 
 
+def test_language_probabilities_equal_a_plain_computation(spark):
+    texts = [("x", "abca abba cab"), ("x", "bac"), ("y", "bcd dcb")]
+    counts = {}
+    for lang in "xy":
+        padded = [f"   {t} " for own, t in texts if own == lang]
+        counts[lang, 4] = Counter(t[i:i + 4] for t in padded for i in range(len(t) - 3))
+        for size in (3, 2, 1):
+            counts[lang, size] = Counter(g[1:] for g in counts[lang, size + 1])
+    characters = len({*counts["x", 1], *counts["y", 1]})
+
+    def plain(lang, ngram):
+        p = 1 / (characters + 1)
+        for size in range(1, 5):
+            same = {g: n for g, n in counts[lang, size].items() if g[:-1] == ngram[-size:-1]}
+            if same:
+                p = (max(same.get(ngram[-size:], 0) - 0.75, 0) + 0.75 * len(same) * p) / sum(same.values())
+        return p
+
+    models = languages.learn_languages(docs(spark, [(i, t, lang) for i, (lang, t) in enumerate(texts)]))
+    ngrams = ["".join(g) for g in product(" abcde", repeat=4)]
+    got = models.probabilities(np.array([[ord(c) for c in g] for g in ngrams], np.uint32))
+    np.testing.assert_allclose(got, [[plain(lang, g) for lang in "xy"] for g in ngrams], rtol=1e-5)
+    assert all((np.diff(t.hashes) > 0).all() for t in models.ngrams.values())
+
+
+def test_texts_count_alike_wherever_they_stand():
+    texts = ["abca abba", "", "x", None, "漢字", "abca abba"]
+    starts, counts = languages.own_windows(*languages.code_points(texts))
+    assert len(starts) == counts.sum() and counts[0] == counts[-1] == len("abca abba") + 1
+
+
 def test_language_model_knows_every_ngram(spark):
     # Random characters made up for the test: nearly every 4-gram is new.
     r = random.Random(8)
