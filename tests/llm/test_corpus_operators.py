@@ -126,6 +126,21 @@ def test_corpus_keeps_one_of_copies_that_are_four_fifths_the_same(spark):
     assert sorted(r.doc_id for r in kept) == list(range(0, 60, 2))
 
 
+def test_isolated_vectors_find_their_neighbours_among_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 30)
+    r = np.random.default_rng(3)
+    copies = np.repeat(r.standard_normal((300, 24)), 8, axis=0) + 0.05 * r.standard_normal((2400, 24))
+    x = np.concatenate([copies, r.standard_normal((300, 24))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_vectors(vectors, vectors.where("vec_id >= 2400"), k=5).collect()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    cosines = unit[2400:] @ unit.T
+    np.fill_diagonal(cosines[:, 2400:], -2)
+    true = {(i, int(j)) for i, row in enumerate(cosines, 2400) for j in np.argsort(-row)[:5]}
+    assert len(got) == 1500
+    assert len(true & {(g.query_id, g.vec_id) for g in got}) >= 0.9 * len(true)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     r = np.random.default_rng(2)
     x = np.concatenate([r.standard_normal((3000, 24)), np.repeat(r.standard_normal((1, 24)), 40, axis=0)])

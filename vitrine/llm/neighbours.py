@@ -5,7 +5,8 @@ table. A query does not only visit its own bucket: for each bucket one step
 around it, the projections tell how likely a near vector lies there, and buckets
 are visited in that order until the chance of having met it is high enough
 (Datar et al., 2004; Lv et al., 2007). Candidates of all tables are ranked by
-their exact cosine.
+their exact cosine. Queries whose neighbours turn out to be further away than
+usual search again, for vectors as far as those.
 """
 
 from __future__ import annotations
@@ -39,9 +40,9 @@ _normal = np.vectorize(lambda z: 0.5 * (1 + math.erf(z / math.sqrt(2))), otypes=
 class HashTables:
     """Random projections of unit vectors, the same for the same dimension and size."""
 
-    def __init__(self, dimension: int, projections: int, nearness: float, seed: int = 11):
+    def __init__(self, dimension: int, projections: int, seed: int = 11):
         random = np.random.default_rng(seed)
-        self.projections, self.nearness = projections, nearness
+        self.projections = projections
         self.directions = random.standard_normal((dimension, TABLES * projections))
         self.offsets = random.random(TABLES * projections) * CELL_WIDTH
         self.steps = np.array(list(itertools.product((0, -1, 1), repeat=projections)), np.int64).reshape(3 ** projections, projections)
@@ -59,15 +60,15 @@ class HashTables:
         """Bucket of each vector in each table."""
         return self._key(self._placed(vectors)[1])
 
-    def probes(self, vectors: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(row, table, buckets to visit) of query vectors.
+    def probes(self, vectors: np.ndarray, nearness: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(row, table, buckets to visit) of query vectors, each in search of vectors with a cosine of ``nearness`` to it.
 
         Seen from a query at q, a vector with cosine c to it lies at c * q on
         average along a projection, with variance 1 - c * c.
         """
         places, cells = self._placed(vectors)
-        centre = self.nearness * (places - self.offsets.reshape(TABLES, -1)) + self.offsets.reshape(TABLES, -1)
-        spread = math.sqrt(1 - self.nearness ** 2)
+        centre = nearness[:, None, None] * (places - self.offsets.reshape(TABLES, -1)) + self.offsets.reshape(TABLES, -1)
+        spread = np.sqrt(1 - nearness ** 2)[:, None, None, None]
         edges = (cells[..., None] + np.array([0, 1, -1, 0, 1, 2])) * CELL_WIDTH
         below = _normal((edges - centre[..., None]) / spread)
         # Chances of the own cell, the next and the one before, so that steps of 0, 1 and -1 index them.
@@ -154,7 +155,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     total = rows.count()
     dimension, nearness = _nearness(rows, total, k)
     projections = min(MOST_PROJECTIONS, max(0, int(math.log(max(total, 1) / BUCKET_ROWS, 3))))
-    tables = HashTables(dimension, projections, nearness)
+    tables = HashTables(dimension, projections)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,10 +168,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
         for batch in batches:
             if batch.num_rows:
                 visits: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-                for row, table, buckets in tables.probes(_unit(_matrix(batch.column(1)))):
+                for row, table, buckets in tables.probes(_unit(_matrix(batch.column(1))), batch.column(2).to_numpy()):
                     visits[row] += [{"table": table, "bucket": b} for b in buckets.tolist()]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(visits, pa.list_(pa.struct([("table", pa.int32()), ("bucket", pa.int64())])))],
+                    [*batch.columns[:2], pa.array(visits, pa.list_(pa.struct([("table", pa.int32()), ("bucket", pa.int64())])))],
                     ["query_id", "embedding", "visits"])
 
     members = rows.mapInArrow(place, "vec_id long, embedding array<double>, buckets array<long>").select(
@@ -184,12 +185,29 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     members = members.join(sizes, ["table", "bucket"]).select(
         "table", "bucket", in_part("vec_id", F.col("blocks")).alias("block"), every(F.lit(parts).cast("bigint")).alias("part"),
         "vec_id", "embedding")
-    visits = asked.mapInArrow(visit, "query_id long, embedding array<double>, visits array<struct<table: int, bucket: long>>")
-    visits = visits.select("query_id", "embedding", F.inline("visits")).join(sizes, ["table", "bucket"]).select(
-        "table", "bucket", every(F.col("blocks")).alias("block"), in_part("query_id", F.lit(parts).cast("bigint")).alias("part"),
-        "query_id", "embedding")
     meet = ["table", "bucket", "block", "part"]
-    found = visits.groupBy(*meet).cogroup(members.groupBy(*meet)).applyInArrow(_best(k), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+
+    def compared(asked: DataFrame) -> DataFrame:
+        """(query_id, vec_id, score) of the best members in each block that the queries (vec_id, embedding, nearness) visit."""
+        visits = asked.mapInArrow(visit, "query_id long, embedding array<double>, visits array<struct<table: int, bucket: long>>")
+        visits = visits.select("query_id", "embedding", F.inline("visits")).join(sizes, ["table", "bucket"]).select(
+            "table", "bucket", every(F.col("blocks")).alias("block"), in_part("query_id", F.lit(parts).cast("bigint")).alias("part"),
+            "query_id", "embedding")
+        return visits.groupBy(*meet).cogroup(members.groupBy(*meet)).applyInArrow(
+            _best(k), "query_id long, vec_id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            "query_id", "rank", "vec_id", "score")
+
+    found = ranked(compared(asked.withColumn("nearness", F.lit(nearness))))
+    if not projections:
+        return found
+    found = checkpointed(found)
+    # The k-th nearest vector is at least as near as the k-th found.
+    reached = found.where(F.col("rank") == k).select(
+        F.col("query_id").alias("vec_id"), F.greatest("score", F.lit(0.0)).alias("nearness"))
+    isolated = asked.join(reached, "vec_id", "left").withColumn("nearness", F.coalesce("nearness", F.lit(0.0))).where(
+        F.col("nearness") < nearness)
+    return ranked(found.drop("rank").unionByName(compared(isolated)))
