@@ -126,6 +126,18 @@ def test_corpus_keeps_one_of_copies_that_are_four_fifths_the_same(spark):
     assert sorted(r.doc_id for r in kept) == list(range(0, 60, 2))
 
 
+def test_searches_and_counts_of_empty_tables_are_empty(spark):
+    none = docs(spark, [])
+    assert languages.identify_languages(none, none).count() == 0
+    assert licences.find_licences(none).count() == 0
+    assert tokens.count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert neighbours.nearest_vectors(vectors, vectors).count() == 0
+    # Vectors to search in, but none to search for, and the other way round.
+    one = spark.createDataFrame([(1, [1.0, 2.0])], vectors.schema)
+    assert neighbours.nearest_vectors(one, vectors).count() == neighbours.nearest_vectors(vectors, one).count() == 0
+
+
 def test_isolated_vectors_find_their_neighbours_among_many_copies(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BUCKET_ROWS", 30)
     r = np.random.default_rng(3)
