@@ -191,6 +191,25 @@ def test_tokens_equal_the_library(spark):
         (str(i), len((t or "").encode()), len(encoder.encode(t or ""))) for i, t in rows)
 
 
+def test_long_words_have_the_same_tokens_in_parts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as model:
+        counter = tokens.TokenCounter(model.read())
+    r = random.Random(4)
+    # Words made up for the test, of known and unknown characters, with some that combine.
+    scripts = ["的一是不了人我在有他这中大来上", "abcdefghijklmnopqrstuvwxyz", "のにはをたがでて゛\u3099か", "漢\u1100\u1161가é\u0301🙂,.\n1"]
+    split = 0
+    for n in range(400):
+        word = "".join(r.choices(scripts[n % 4] if n % 3 else "".join(scripts), k=r.randrange(1, 300)))
+        parts = counter.parts(word, most=20)
+        assert "".join(parts) == word
+        assert sum(len(counter.encoder.encode(p)) for p in parts) - len(parts) + 1 == len(counter.encoder.encode(word))
+        split += len(parts) > 1
+    assert split > 100
+    long = "".join(r.choices("".join(scripts), k=250_000))
+    assert counter.count([long, "a b"]) == [len(counter.encoder.encode(long)), len(counter.encoder.encode("a b"))]
+
+
 def test_languages_are_told_apart(spark):
     made = {"xa": "ka lo mi ", "xb": "str pfl gn ", "xc": "oui eau aux "}
     rows = [(i, "".join(random.Random(i).choices(made[lang].split(" "), k=60)), lang) for i, lang in enumerate(list(made) * 60)]

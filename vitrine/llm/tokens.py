@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from pathlib import Path
+from unicodedata import is_normalized
 
 import pandas as pd
 import sentencepiece
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = re.compile(r" +[^ ]+| +$")
-BATCH_CHARS = 4_000_000
+BATCH_BYTES = 4_000_000
+LONG_WORD = 100_000
 KNOWN_CHARS = 20_000_000
 
 
@@ -22,7 +25,8 @@ class TokenCounter:
     The model writes a space as a mark in front of the word that follows, and
     none of its pieces holds such a mark after another character, so no merge
     crosses the start of a run of spaces: a text's tokens are those of its
-    words, each encoded with the spaces before it.
+    words, each encoded with the spaces before it. Very long words, as in scripts
+    without spaces, are split between characters that no piece holds in a row.
     """
 
     def __init__(self, model: bytes):
@@ -41,25 +45,51 @@ class TokenCounter:
         words = text.split(" ")[1:]
         return words if "" not in words else [c[1:] for c in CHUNK.findall(text)]
 
+    @cached_property
+    def neighbours(self) -> set[str]:
+        """All pieces of one character and all pairs of characters within pieces."""
+        pieces = [self.encoder.id_to_piece(i) for i in range(self.encoder.get_piece_size())]
+        return {p for p in pieces if len(p) == 1} | {p[i:i + 2] for p in pieces for i in range(len(p) - 1)}
+
+    def _parted(self, before: str, after: str) -> bool:
+        """Whether no token can span the two characters, nor ``after`` and the mark that the encoder puts before a text."""
+        held = self.neighbours
+        return (before in held and after in held and before + after not in held and "▁" + after not in held
+                and is_normalized("NFKC", before + after))
+
+    def parts(self, word: str, most: int = LONG_WORD) -> list[str]:
+        """A word in parts of about ``most`` characters, each after the first with one token more than it has in the word."""
+        found, start = [], 0
+        while len(word) - start > most:
+            end = next((i for i in range(start + most, len(word)) if self._parted(word[i - 1], word[i])), len(word))
+            found.append(word[start:end])
+            start = end
+        return [*found, word[start:]] if start < len(word) else found
+
     def count(self, texts: Iterable[str]) -> list[int]:
-        split = [self.chunks(t) for t in texts]
+        split, added = [], []
+        for text in texts:
+            words = self.chunks(text)
+            parts = [p for w in words for p in (self.parts(w) if len(w) > LONG_WORD else [w])] if len(text) > LONG_WORD else words
+            split.append(parts)
+            added.append(len(parts) - len(words))
         if self.known_chars > KNOWN_CHARS:
             self.known, self.known_chars = {"": 1}, 0
         new = list(set().union(*split).difference(self.known))
         self.known.update(zip(new, map(len, self.encoder.encode(new, num_threads=1)), strict=True))
         self.known_chars += sum(map(len, new))
-        return [sum(map(self.known.__getitem__, chunks)) for chunks in split]
+        return [sum(map(self.known.__getitem__, parts)) - more for parts, more in zip(split, added, strict=True)]
 
 
-def _batches(texts: Iterable[str], most: int = BATCH_CHARS) -> Iterator[list[str]]:
-    """Group texts so that each group holds about ``most`` characters, or one longer text."""
-    batch, size = [], 0
-    for text in texts:
-        if batch and size + len(text) > most:
+def _batches(texts: Iterable[str], sizes: Iterable[int], most: int = BATCH_BYTES) -> Iterator[list[str]]:
+    """Group texts so that each group holds about ``most`` bytes, or one longer text; ``sizes`` are those of the texts."""
+    batch, held = [], 0
+    for text, size in zip(texts, sizes, strict=True):
+        if batch and held + size > most:
             yield batch
-            batch, size = [], 0
+            batch, held = [], 0
         batch.append(text)
-        size += len(text)
+        held += size
     if batch:
         yield batch
 
@@ -73,12 +103,12 @@ def token_count(text: F.Column, model_path: str) -> F.Column:
     model = Path(model_path).read_bytes()
 
     @F.pandas_udf("long")
-    def lengths(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def lengths(series: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         counter = TokenCounter(model)
-        for texts in series:
-            yield pd.Series([n for batch in _batches(texts) for n in counter.count(batch)], dtype="int64")
+        for texts, sizes in series:
+            yield pd.Series([n for batch in _batches(texts, sizes) for n in counter.count(batch)], dtype="int64")
 
-    return lengths(F.coalesce(text, F.lit("")))
+    return lengths(F.coalesce(text, F.lit("")), F.coalesce(F.octet_length(text), F.lit(0)))
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
