@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from vitrine import jobs
+from vitrine.operators.components import connected_components
 from vitrine.operators.history import linked_account_groups
 from vitrine.operators.purchases import distinct_purchases, purchase_products
 from vitrine.sources import load_table
@@ -61,6 +62,27 @@ def test_linked_account_groups_chain(spark):
     assert len(got) == 41
 
 
+@pytest.mark.parametrize("few_edges", [1_000_000, 100, 0])
+def test_components_of_many_shapes(spark, few_edges):
+    chain, star = [(i, i + 1) for i in range(300)], [(1000, i) for i in range(900, 1100)]
+    loose = [(2000, 2000), (2001, None), (None, 2002), (None, None)]
+    edges = spark.createDataFrame(chain + star + loose, "a long, b long")
+    got = connected_components(edges, few_edges).collect()
+    expected = {i: 0 for i in range(301)} | {i: 900 for i in range(900, 1100)} | {i: i for i in (2000, 2001, 2002)}
+    assert len(got) == len(expected) and dict(map(tuple, got)) == expected
+
+
+def test_components_of_few_edges_take_few_jobs(spark):
+    # Every job leaves plans and task records with the driver.
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")
+    spark.sparkContext.setJobGroup("few-edges", "components of few edges")
+    try:
+        assert connected_components(edges).count() == 301
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-edges")) <= 8
+
+
 def _resolved(spark, tables):
     p, i, pr = (load_table(spark, tables, n) for n in ("purchases", "product_items", "products"))
     return purchase_products(distinct_purchases(p), i, pr)
