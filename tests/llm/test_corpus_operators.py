@@ -210,6 +210,20 @@ def test_long_words_have_the_same_tokens_in_parts():
     assert counter.count([long, "a b"]) == [len(counter.encoder.encode(long)), len(counter.encoder.encode("a b"))]
 
 
+def test_near_duplicates_take_few_jobs(spark):
+    # Every job leaves plans and task records with the driver. A chain of texts, each close to the next one.
+    text = words(3, 600).split()
+    rows = [(i, " ".join(text[i * 5:i * 5 + 300])) for i in range(60)]
+    spark.sparkContext.setJobGroup("near-duplicates", "near duplicates of a chain")
+    try:
+        got = near_duplicates.near_duplicates(docs(spark, rows)).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.component_id for r in got} == {0}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("near-duplicates"))
+    assert jobs <= 60, jobs
+
+
 def test_languages_are_told_apart(spark):
     made = {"xa": "ka lo mi ", "xb": "str pfl gn ", "xc": "oui eau aux "}
     rows = [(i, "".join(random.Random(i).choices(made[lang].split(" "), k=60)), lang) for i, lang in enumerate(list(made) * 60)]

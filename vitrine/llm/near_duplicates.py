@@ -130,7 +130,7 @@ def _groups(one_each: DataFrame, docs: DataFrame, threshold: float) -> DataFrame
     shingles = full.select("doc_id", "shingles")
     links = stars.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b").where(
         reaches(threshold, F.col("a_set"), F.col("b_set"))).select("a", "b")
-    linked = checkpointed(connected_components(checkpointed(links)))
+    linked = checkpointed(connected_components(links))
 
     # Then compare those that share a bucket and are still apart. The full sets decide within the join, so only
     # links leave it; a pair counts in the first band it shares.
@@ -147,7 +147,7 @@ def _groups(one_each: DataFrame, docs: DataFrame, threshold: float) -> DataFrame
         & (F.array_intersect("bands", "other_bands")[0] == F.col("bucket"))
         & reaches(threshold, F.col("shingles"), F.col("other_shingles"))
     )).select(F.col("component").alias("a"), F.col("other_component").alias("b"))
-    joined = checkpointed(connected_components(checkpointed(bridges.distinct())))
+    joined = checkpointed(connected_components(bridges.distinct()))
     return linked.toDF("doc_id", "component").join(joined.toDF("component", "joined"), "component", "full").select(
         F.coalesce("doc_id", "component").alias("doc_id"), F.coalesce("joined", "component").alias("component"))
 
