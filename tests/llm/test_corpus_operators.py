@@ -224,6 +224,17 @@ def test_near_duplicates_take_few_jobs(spark):
     assert jobs <= 60, jobs
 
 
+def test_usual_texts_are_measured_on_all_documents(spark):
+    # Made-up words of two languages; more documents than a small sample would hold.
+    r = random.Random(5)
+    rows = [(i, "".join(r.choices("abcde" if i % 3 else "vwxyz", k=r.randrange(4, 12))), "a" if i % 3 else "v") for i in range(15_000)]
+    table = docs(spark, rows)
+    found = languages.identify_languages(table, table).collect()
+    for lang in "av":
+        limit = np.percentile([x.cross_entropy for x in found if x.lang_pred == lang], 99.9)
+        assert all(x.usual == (x.cross_entropy <= limit) for x in found if x.lang_pred == lang)
+
+
 def test_languages_are_told_apart(spark):
     made = {"xa": "ka lo mi ", "xb": "str pfl gn ", "xc": "oui eau aux "}
     rows = [(i, "".join(random.Random(i).choices(made[lang].split(" "), k=60)), lang) for i, lang in enumerate(list(made) * 60)]

@@ -16,18 +16,18 @@ from functools import cache, lru_cache
 import numpy as np
 import pyarrow as pa
 from pyarrow import parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.shingles import mixed
-from vitrine.llm.totals import uniform
 from vitrine.plans.lineage import checkpointed, run_dir
 from vitrine.sources import storage_of
 
 ORDER = 4
 DISCOUNT = 0.75
-CALIBRATION_DOCS = 5_000
 USUAL_SHARE = 0.999
+# Width of the cells in which cross-entropies are counted.
+CELL = 0.001
 # Characters whose evidence counts fully towards the score's certainty.
 SCORE_CHARS = 20
 BATCH_CHARS = 1_000_000
@@ -309,28 +309,44 @@ def learn_languages(docs: DataFrame) -> LanguageModels:
     return LanguageModels(folder, langs)
 
 
-def identify_languages(docs: DataFrame, learned: DataFrame, calibration_docs: int = CALIBRATION_DOCS) -> DataFrame:
+def usual_limits(scored: DataFrame) -> dict[str, float]:
+    """Per language the cross-entropy that 99.9 % of all ``scored`` texts (lang, cross_entropy) reach at most.
+
+    Texts are counted in narrow cells first, so only those in the cells around the limit are put in order.
+    """
+    cell = F.floor(F.col("cross_entropy") / CELL).alias("cell")
+    values = checkpointed(scored.where("cross_entropy IS NOT NULL").groupBy("lang", "cross_entropy").agg(
+        F.count(F.lit(1)).alias("n")))
+    lang = Window.partitionBy("lang")
+    cells = values.groupBy("lang", cell).agg(F.sum("n").alias("rows")).select(
+        "*", F.sum("rows").over(lang.orderBy("cell")).alias("up_to"),
+        (USUAL_SHARE * (F.sum("rows").over(lang) - 1)).alias("place"))
+    around = cells.where((F.col("up_to") > F.floor("place")) & (F.col("up_to") - F.col("rows") <= F.ceil("place")))
+    ranked = values.select("*", cell).join(around, ["lang", "cell"]).withColumn(
+        "end", F.min(F.col("up_to") - F.col("rows")).over(lang) + F.sum("n").over(lang.orderBy("cross_entropy")))
+    at = lambda place: F.min(F.when(F.col("end") > place(F.col("place")), F.col("cross_entropy")))
+    limits = ranked.groupBy("lang").agg(F.first("place").alias("place"), at(F.floor).alias("low"), at(F.ceil).alias("high"))
+    between = (F.ceil("place") - F.col("place")) * F.col("low") + (F.col("place") - F.floor("place")) * F.col("high")
+    return dict(map(tuple, limits.select("lang", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(between)).collect()))
+
+
+def identify_languages(docs: DataFrame, learned: DataFrame) -> DataFrame:
     """Language of each document (doc_id, text), learned from ``learned`` (doc_id, lang, text).
 
     Returns one row per document: doc_id, lang_pred, score (0 to 1, the share of
     the best language among all), cross_entropy and ``usual``. The last says
     whether the cross-entropy is no higher than that of 99.9 % of the
-    language's documents, measured on a sample of about ``calibration_docs``
-    learned ones; callers who would rather have no answer than a doubtful one
-    drop the rest.
+    language's documents, measured on all learned ones; callers who would rather
+    have no answer than a doubtful one drop the rest.
 
     NULL texts and texts without a letter are ``und`` with score 0 and not
     usual, as is everything when nothing could be learned. Languages that tie go
     by name. Repeated rows get equal answers; an empty table gives an empty result.
     """
     models = learn_languages(learned)
-    share = calibration_docs / max(learned.count(), 1)
-    sample = learned.where(uniform("calibration", F.col("doc_id")) < share).select(
-        language_of(F.col("text"), models).alias("p")).select("p.*")
-    highest = {r[0]: r[1] for r in sample.groupBy("lang").agg(F.percentile("cross_entropy", USUAL_SHARE)).collect()
-               if r[1] is not None}
     limit = F.lit(None).cast("double")
-    for lang, most in sorted(highest.items()):
+    scored = learned.select(language_of(F.col("text"), models).alias("p")).select("p.*")
+    for lang, most in sorted(usual_limits(scored).items()):
         limit = F.when(F.col("p.lang") == lang, F.lit(most)).otherwise(limit)
     return docs.select("doc_id", language_of(F.col("text"), models).alias("p")).select(
         "doc_id", F.col("p.lang").alias("lang_pred"), "p.score", "p.cross_entropy",
