@@ -224,6 +224,19 @@ def test_near_duplicates_take_few_jobs(spark):
     assert jobs <= 60, jobs
 
 
+def test_removing_near_duplicates_takes_few_jobs(spark):
+    text = words(3, 600).split()
+    rows = [(i, " ".join(text[i * 5:i * 5 + 300])) for i in range(60)]
+    spark.sparkContext.setJobGroup("deduplicated", "first text of a chain")
+    try:
+        got = near_duplicates.deduplicated(docs(spark, rows)).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.doc_id for r in got] == [0]
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("deduplicated"))
+    assert jobs <= 50, jobs
+
+
 def test_usual_texts_are_measured_on_all_documents(spark):
     # Made-up words of two languages; more documents than a small sample would hold.
     r = random.Random(5)

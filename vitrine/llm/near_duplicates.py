@@ -86,9 +86,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.Re
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.columns
+        ids, texts, bands, bits = batch.columns
         sets = [shingle_set(t.as_py()).view(np.int64) for t in texts]
-        yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64())), bands, bits],
+                                         ["doc_id", "shingles", "bands", "bits"])
 
 
 def estimated_similarity(a: F.Column, b: F.Column) -> F.Column:
@@ -112,15 +113,21 @@ def reaches(threshold: float, a: F.Column, b: F.Column) -> F.Column:
     return 100 * shared >= F.lit(round(100 * threshold)) * (F.size(a) + F.size(b) - shared)
 
 
+def _smallest(signed: DataFrame, key: str, order: str) -> DataFrame:
+    """The signature with the smallest ``order`` of each ``key``, in one shuffle."""
+    return signed.groupBy(key).agg(F.min(F.struct(order, "bands", "bits")).alias("low")).select(key, "low.*")
+
+
 def _groups(one_each: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """(doc_id, component) of the documents in ``one_each``, signatures with distinct shingle sets, that have a link."""
     members = one_each.select("doc_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("n")).where("n > 1")
     members = checkpointed(members.join(shared.drop("n"), "bucket"))
     likely = lambda a, b: estimated_similarity(a, b) >= threshold - ESTIMATE_MARGIN
-    sets = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _shingles, "doc_id long, shingles array<long>")
-    full = checkpointed(sets.join(one_each.select("doc_id", "bands", "bits"), "doc_id"))
+    # Texts meet their signatures before they become sets, which are larger than both and so move only once compared.
+    compared = one_each.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    full = checkpointed(docs.join(compared, "doc_id").select("doc_id", "text", "bands", "bits").mapInArrow(
+        _shingles, "doc_id long, shingles array<long>, bands array<long>, bits array<long>"))
 
     # Link each bucket's documents to its first one: this joins most of a group without forming its pairs.
     stars = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
@@ -173,13 +180,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     signed = checkpointed(docs.mapInArrow(partial(_signatures, bands=bands_needed(threshold)), SIGNATURE))
-    sets = checkpointed(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("shingle_set").agg(
-        F.min("doc_id").alias("first")))
-    one_each = checkpointed(signed.join(sets.toDF("shingle_set", "doc_id"), ["shingle_set", "doc_id"], "left_semi")
-                            .dropDuplicates(["doc_id"]))
-    groups = _groups(one_each, docs.where("doc_id IS NOT NULL"), threshold)
-    components = checkpointed(sets.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
-        "shingle_set", F.coalesce("component", "first").alias("component")))
+    sets = checkpointed(_smallest(signed.where("n_shingles > 0 AND doc_id IS NOT NULL"), "shingle_set", "doc_id"))
+    groups = _groups(_smallest(sets, "doc_id", "shingle_set"), docs.where("doc_id IS NOT NULL"), threshold)
+    components = checkpointed(sets.select("shingle_set", "doc_id").join(groups, "doc_id", "left").select(
+        "shingle_set", F.coalesce("component", "doc_id").alias("component")))
     return signed.select("doc_id", "n_shingles", "shingle_set").join(components, "shingle_set", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -187,5 +191,5 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
 
 def deduplicated(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     """The rows of ``docs``, with all their columns, less those whose group has a smaller doc_id."""
-    return docs.join(near_duplicates(docs, threshold).where("NOT kept").select("doc_id").distinct(), "doc_id",
+    return docs.join(near_duplicates(docs, threshold).where("NOT kept").select("doc_id"), "doc_id",
                      "left_anti").select(*docs.columns)
