@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import contextlib
 import hashlib
+import io
 import os
 import random
+import re
 import textwrap
 from collections import Counter
 from itertools import product
@@ -13,6 +16,7 @@ from itertools import product
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from vitrine.llm import (archives, contamination, languages, licences, mixing, near_duplicates, neighbours, sharding, tokens,
                          toxicity)
@@ -113,6 +117,27 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(x.n_shingles == len(shingle_set(dict(rows)[i])) and x.kept == (i == x.component_id) for i, x in got.items())
 
 
+def test_estimated_similarity_counts_equal_low_bits_in_compilable_code(spark):
+    r = np.random.default_rng(2)
+    ones = r.integers(0, 1 << 32, (20, near_duplicates.MINIMA), np.uint32)
+    others = np.where(r.random(ones.shape) < np.linspace(0, 1, 20)[:, None], ones, r.integers(0, 1 << 32, ones.shape, np.uint32))
+    packed = lambda low: near_duplicates.packed_bits(low).tolist()
+    rows = [(i, packed(a), packed(b)) for i, (a, b) in enumerate(zip(ones, others, strict=True))]
+    pairs = spark.createDataFrame(rows, "id int, a array<long>, b array<long>")
+    estimate = near_duplicates.estimated_similarity(F.col("a"), F.col("b"))
+    got = [x.s for x in pairs.select("id", estimate.alias("s")).orderBy("id").collect()]
+    differ = ((ones ^ others) % 2 ** near_duplicates.KEPT_BITS != 0).mean(axis=1)
+    assert np.allclose(got, 1 - differ / (1 - 2.0 ** -near_duplicates.KEPT_BITS))
+
+    # The JVM only compiles methods of up to 8,000 bytes; a join's condition is part of one.
+    joined = pairs.select("id", "a").hint("merge").join(pairs.select("id", "b"), "id").where(estimate >= 0.7)
+    joined.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        joined.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    assert sizes and max(sizes) < 8000, sizes
+
+
 def test_corpus_keeps_one_of_copies_that_are_four_fifths_the_same(spark):
     import corpus_pipeline
 

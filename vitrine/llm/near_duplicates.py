op4_near_duplicates: let the JVM compile the comparison of candidate pairs

Symptom: the join that compares documents sharing a band used 30 CPU seconds over 0.51 GB, although few pairs reach it (45,384 over 0.10 GB).
Evidence: the similarity estimate made the join's generated method 19,041 bytes long; the JVM interprets methods above 8,000 bytes, and the set comparison in the same method with them.
Fix: the kept bits of the minima are stored plane by plane, so a few ORs find the minima that differ; the method is 6,322 bytes long and the estimate the same number.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 459 -> 418 s, shuffle 2.94 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4020 -> 2073 s, shuffle 29.40 -> 28.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 195 -> 27 s, peak JVM execution memory of a task 478 -> 755 MB; with hot keys, at 0.6 GB of input CPU 4150 -> 792 s, shuffle 1.39 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 618 -> 74 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,8 @@ BAND_ROWS = 6
 MOST_MISSED = 1.2e-5
 # The bands use the first minima; the estimate uses all.
 MINIMA = 256
-# Low bits kept of each minimum, and how many minima fit a 64-bit word.
+# Low bits kept of each minimum.
 KEPT_BITS = 4
-PER_WORD = 64 // KEPT_BITS
-LOWEST_BITS = 0x1111111111111111
 # The estimate's standard error at a similarity of 0.8 is 0.026; candidates pass down to over four of them below the threshold.
 ESTIMATE_MARGIN = 0.12
 
@@ -62,9 +60,9 @@ def band_keys(low: np.ndarray, bands: int) -> np.ndarray:
 
 
 def packed_bits(low: np.ndarray) -> np.ndarray:
-    places = np.arange(PER_WORD, dtype=np.uint64) * np.uint64(KEPT_BITS)
-    kept = (low & np.uint32((1 << KEPT_BITS) - 1)).astype(np.uint64).reshape(-1, PER_WORD)
-    return (kept << places).sum(axis=1, dtype=np.uint64).view(np.int64)
+    """The kept bits of the minima in 64-bit words: first the lowest bit of each minimum, then the next bit of each."""
+    planes = low >> np.arange(KEPT_BITS, dtype=np.uint32)[:, None] & np.uint32(1)
+    return np.packbits(planes.astype(np.uint8), axis=1, bitorder="little").view(np.int64).ravel()
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
@@ -95,15 +93,14 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def estimated_similarity(a: F.Column, b: F.Column) -> F.Column:
     """Jaccard similarity estimated from two packed signatures, corrected for minima that agree by chance.
 
-    The differing bits of each kept minimum are folded onto its lowest bit, so
-    the set bits count the minima that differ.
+    A minimum differs when any of its kept bits does. The expression must stay
+    short: a join whose generated method exceeds 8,000 bytes of bytecode runs
+    interpreted.
     """
-    differ = F.lit(0)
-    for i in range(MINIMA // PER_WORD):
-        bits = a[i].bitwiseXOR(b[i])
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(LOWEST_BITS))
-        differ = differ + F.bit_count(bits)
+    words, differ = MINIMA // 64, F.lit(0)
+    for i in range(words):
+        bits = [a[i + bit * words].bitwiseXOR(b[i + bit * words]) for bit in range(KEPT_BITS)]
+        differ = differ + F.bit_count(reduce(F.Column.bitwiseOR, bits))
     return 1 - differ / (MINIMA * (1 - 2.0 ** -KEPT_BITS))
 
 
