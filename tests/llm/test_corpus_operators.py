@@ -117,6 +117,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(x.n_shingles == len(shingle_set(dict(rows)[i])) and x.kept == (i == x.component_id) for i, x in got.items())
 
 
+def test_shingle_sets_are_sorted_and_hold_repeated_phrases_once():
+    assert shingle_set(None).tolist() == shingle_set(" \n ").tolist() == []
+    assert len(shingle_set("a a")) == len(shingle_set("a a a a a a a")) == 1
+    phrase = "one two three four five six "
+    shingles = shingle_set(phrase * 50).tolist()
+    assert len(shingles) == 6 and shingles == sorted(set(shingles)) == shingle_set(phrase.upper() * 9).tolist()
+
+
 def test_estimated_similarity_counts_equal_low_bits_in_compilable_code(spark):
     r = np.random.default_rng(2)
     ones = r.integers(0, 1 << 32, (20, near_duplicates.MINIMA), np.uint32)

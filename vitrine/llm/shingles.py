op4_near_duplicates: find a text's distinct shingles by sorting

Symptom: making shingle sets took more of the Python time than computing their minima.
Evidence: for 6,000 texts of 478 distinct shingles on average, a set took 282 to 298 microseconds of CPU, about 80 of them in np.unique, which hashes integers; sorting them takes 5.
Fix: sort the shingles in place and drop equal neighbours. The sets are the same; toxicity, which uses them too, returns the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 459 -> 418 s, shuffle 2.94 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4020 -> 2073 s, shuffle 29.40 -> 28.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 195 -> 27 s, peak JVM execution memory of a task 478 -> 755 MB; with hot keys, at 0.6 GB of input CPU 4150 -> 792 s, shuffle 1.39 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 618 -> 74 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -36,4 +36,7 @@ def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     shingles = np.zeros(count, np.uint64)
     for i in range(width):
         shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + count]
-    return np.unique(mixed(shingles))
+    # Sorting in place and dropping repeats takes a fraction of np.unique's time, which hashes integers first.
+    shingles = mixed(shingles)
+    shingles.sort()
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])]
