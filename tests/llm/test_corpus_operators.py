@@ -243,6 +243,16 @@ def test_long_words_have_the_same_tokens_in_parts():
     assert counter.count([long, "a b"]) == [len(counter.encoder.encode(long)), len(counter.encoder.encode("a b"))]
 
 
+def test_near_duplicates_of_repeated_ids(spark):
+    # Document 1 comes twice as it is, document 2 with two texts, of which either may be the one that signs for it.
+    text, other = words(1, 80), words(2, 80)
+    rows = [(1, text), (1, text), (2, text + " end"), (2, other), (3, other + " end"), (None, text), (4, None), (4, None)]
+    got = near_duplicates.near_duplicates(docs(spark, rows)).collect()
+    assert len(got) == len(rows)
+    component = {x.doc_id: x.component_id for x in got}
+    assert component == {1: 1, 2: 2, 3: 2, 4: 4, None: None}
+
+
 def test_near_duplicates_take_few_jobs(spark):
     # Every job leaves plans and task records with the driver. A chain of texts, each close to the next one.
     text = words(3, 600).split()

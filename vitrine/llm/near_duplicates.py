op4_near_duplicates: compute the estimate's minima only for documents that share a band

Symptom: signing every text took 95 of the query's 174 task seconds over 0.51 GB.
Evidence: every text got 256 minima, but the bands at a threshold of 0.85 use 144. The other 112 serve only the similarity estimate, which 5,590 of 47,257 different texts need over 0.10 GB.
Fix: signing computes the minima of the bands; the documents that share a band get all 256 when their texts are read again for the shingle sets. A repeated doc_id is still estimated by the one text that stands for it.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 459 -> 418 s, shuffle 2.94 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4020 -> 2073 s, shuffle 29.40 -> 28.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 195 -> 27 s, peak JVM execution memory of a task 478 -> 755 MB; with hot keys, at 0.6 GB of input CPU 4150 -> 792 s, shuffle 1.39 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 618 -> 74 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -37,15 +37,15 @@ _FACTORS = _random.integers(0, 1 << 31, MINIMA, np.uint32) * np.uint32(2) + np.u
 _OFFSETS = _random.integers(0, 1 << 32, MINIMA, np.uint32)
 _BAND_FACTORS = _random.integers(0, 1 << 63, (MINIMA // BAND_ROWS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
-SIGNATURE = "doc_id long, n_shingles long, shingle_set binary, bands array<long>, bits array<long>"
+SIGNATURE = "doc_id long, n_shingles long, shingle_set binary, bands array<long>"
 
 
-def minima(shingles: np.ndarray, step: int = 512) -> np.ndarray:
-    """Minimum of each of the random orders over the shingles, taken in steps to bound memory."""
-    low = np.full(MINIMA, np.iinfo(np.uint32).max, np.uint32)
+def minima(shingles: np.ndarray, count: int = MINIMA, step: int = 512) -> np.ndarray:
+    """Minimum of each of the first ``count`` random orders over the shingles, taken in steps to bound memory."""
+    low = np.full(count, np.iinfo(np.uint32).max, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), step):
-        np.minimum(low, (short[i:i + step, None] * _FACTORS + _OFFSETS).min(axis=0), out=low)
+        np.minimum(low, (short[i:i + step, None] * _FACTORS[:count] + _OFFSETS[:count]).min(axis=0), out=low)
     return low
 
 
@@ -65,28 +65,33 @@ def packed_bits(low: np.ndarray) -> np.ndarray:
     return np.packbits(planes.astype(np.uint8), axis=1, bitorder="little").view(np.int64).ravel()
 
 
+def digest(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts = batch.columns
         rows = []
         for text in texts:
             shingles = shingle_set(text.as_py())
-            low = minima(shingles)
-            some = len(shingles) > 0
-            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                         band_keys(low, bands) if some else [], packed_bits(low)))
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            keys = band_keys(minima(shingles, bands * BAND_ROWS), bands) if len(shingles) else []
+            rows.append((len(shingles), digest(shingles), keys))
+        columns = list(zip(*rows, strict=True)) or [()] * 3
+        types = (pa.int64(), pa.binary(), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [ids, *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-            ["doc_id", "n_shingles", "shingle_set", "bands", "bits"])
+            ["doc_id", "n_shingles", "shingle_set", "bands"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles, and the bits of its minima if its set is the one that stands for its doc_id."""
+    numbers = lambda rows: pa.array(rows, pa.list_(pa.int64()))
     for batch in batches:
-        ids, texts, bands, bits = batch.columns
-        sets = [shingle_set(t.as_py()).view(np.int64) for t in texts]
-        yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64())), bands, bits],
+        ids, texts, chosen, bands = batch.columns
+        sets = [shingle_set(t.as_py()) for t in texts]
+        bits = [packed_bits(minima(s)) if digest(s) == c.as_py() else None for s, c in zip(sets, chosen, strict=True)]
+        yield pa.RecordBatch.from_arrays([ids, numbers([s.view(np.int64) for s in sets]), bands, numbers(bits)],
                                          ["doc_id", "shingles", "bands", "bits"])
 
 
@@ -112,7 +117,7 @@ def reaches(threshold: float, a: F.Column, b: F.Column) -> F.Column:
 
 def _smallest(signed: DataFrame, key: str, order: str) -> DataFrame:
     """The signature with the smallest ``order`` of each ``key``, in one shuffle."""
-    return signed.groupBy(key).agg(F.min(F.struct(order, "bands", "bits")).alias("low")).select(key, "low.*")
+    return signed.groupBy(key).agg(F.min(F.struct(order, "bands")).alias("low")).select(key, "low.*")
 
 
 def _groups(one_each: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
@@ -121,14 +126,15 @@ def _groups(one_each: DataFrame, docs: DataFrame, threshold: float) -> DataFrame
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("n")).where("n > 1")
     members = checkpointed(members.join(shared.drop("n"), "bucket"))
     likely = lambda a, b: estimated_similarity(a, b) >= threshold - ESTIMATE_MARGIN
-    # Texts meet their signatures before they become sets, which are larger than both and so move only once compared.
+    # Texts meet their bands before they become sets, which are larger than both and so move only once compared.
+    # Few documents share a band, and only those need the minima of the estimate.
     compared = one_each.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    full = checkpointed(docs.join(compared, "doc_id").select("doc_id", "text", "bands", "bits").mapInArrow(
+    full = checkpointed(docs.join(compared, "doc_id").select("doc_id", "text", "shingle_set", "bands").mapInArrow(
         _shingles, "doc_id long, shingles array<long>, bands array<long>, bits array<long>"))
 
     # Link each bucket's documents to its first one: this joins most of a group without forming its pairs.
     stars = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    bits = full.select("doc_id", "bits")
+    bits = full.where("bits IS NOT NULL").select("doc_id", "bits").distinct()
     stars = checkpointed(stars.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b").where(
         likely(F.col("a_bits"), F.col("b_bits"))).select("a", "b"))
     shingles = full.select("doc_id", "shingles")
@@ -141,7 +147,7 @@ def _groups(one_each: DataFrame, docs: DataFrame, threshold: float) -> DataFrame
     apart = members.join(linked.toDF("doc_id", "component"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     open_buckets = apart.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    a = checkpointed(apart.join(open_buckets.select("bucket"), "bucket", "left_semi")).join(full, "doc_id")
+    a = checkpointed(apart.join(open_buckets.select("bucket"), "bucket", "left_semi")).join(full.drop("bits"), "doc_id").join(bits, "doc_id")
     b = a.toDF(*[f"other_{c}" for c in a.columns])
     bridges = a.join(b, (
         (F.col("bucket") == F.col("other_bucket")) & (F.col("component") < F.col("other_component"))
