@@ -7,7 +7,9 @@ exact expected rows.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import random
 import tempfile
 from collections import Counter
@@ -66,6 +68,26 @@ def test_status_transitions_of_a_purchase_spanning_many_partitions(spark):
     assert got == dict(_brute_transitions(rows))
 
 
+def test_status_transitions_move_whole_rows_once(spark):
+    base = t("2021-08-01 22:00:00")
+    version = lambda purchase, status, hours, **more: {
+        "purchase_id": purchase, "transaction_code": "HP", "status": status, "buyer_id": 1, "released_at": None,
+        "buyer_bucket": 1, "ordered_at": base,
+        "updated_at": None if hours is None else base + dt.timedelta(hours=hours)} | more
+    rows = [version(1, "A", 0), version(1, "B", 1), version(1, "B", 1), version(1, None, 5), version(1, "A", 80), version(1, "B", 81),
+            version(2, None, None), version(2, "A", None), version(2, "A", 3), version(2, "A", 3, buyer_id=None),
+            version(None, "A", 0), version(None, "B", 30), version(3, "A", 0)]
+    moves = history.purchase_status_transitions(table(spark, "purchase_history", rows))
+    got = {(r.from_status, r.to_status): (r.transitions, r.purchases) for r in moves.collect()}
+    assert got == dict(_brute_transitions(rows))
+    assert history.purchase_status_transitions(table(spark, "purchase_history", [])).count() == 0
+
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        table(spark, "purchase_history", rows).transform(history.purchase_status_transitions).explain()
+    # The rows by purchase and day, the runs by purchase, and the sums by pair of statuses.
+    assert plan.getvalue().count("Exchange ") == 3
+
+
 def test_segment_transitions_count_every_pair_of_snapshots(spark):
     rows = [
         {"user_id": 1, "user_bucket": 1, "month_key": "2021-07", "segment": "A", "is_active": 0},
