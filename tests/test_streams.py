@@ -15,6 +15,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.build import t, table
 from tests.compare import norm
 from tests.conftest import data_root
 from vitrine.operators.history import purchase_current_state
@@ -159,6 +160,28 @@ def test_alert_stream_restart_matches_batch(spark):
     assert first and len(first) < len(got)
 
 
+def test_alert_stream_keeps_each_buyer_once_and_no_times(spark):
+    scratch = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    out, ck, tables = str(scratch / "out"), str(scratch / "ck"), str(scratch / "tables")
+    seen = lambda code, buyer, hour: {"transaction_code": code, "buyer_id": buyer, "updated_at": hour and t(f"2021-08-01 {hour}:00:00")}
+
+    def deliver(*rows) -> int:
+        table(spark, "purchase_history", rows).write.mode("append").parquet(f"{tables}/purchase_history.parquet")
+        query = streams.shared_transaction_alerts_stream(spark, tables, out, ck)
+        query.awaitTermination()
+        return max(s["numRowsTotal"] for s in query.lastProgress["stateOperators"] if s["operatorName"] == "dedupe")
+
+    # B has one buyer; C never gets a second one that is known; the NULL transaction has two.
+    first = [seen("A", 1, "10"), seen("A", 1, "11"), seen("A", 2, "12"), seen("A", None, "09"), seen("B", 1, "10"), seen("B", 1, "12"),
+             seen("C", 1, "10"), seen("C", None, "11"), seen(None, 1, "10"), seen(None, 2, None)]
+    assert deliver(*first) == 6
+    # The same rows again, an earlier time of a known buyer, and a second buyer for B.
+    assert deliver(*first, seen("A", 2, "08"), seen("B", 3, None)) == 7
+    got = {r.purchase_transaction: (r.buyer_count, r.first_seen_at)
+           for r in streams.latest_rows(spark, out, ["purchase_transaction"]).collect()}
+    assert got == {"A": (2, t("2021-08-01 08:00:00")), "B": (2, t("2021-08-01 10:00:00")), None: (2, t("2021-08-01 10:00:00"))}
+
+
 def test_release_day_stream_restart(spark):
     import duckdb
 

@@ -6,7 +6,7 @@ keeps its progress in a checkpoint folder.
 * The counting jobs (events per hour, GMV per release day, shared-transaction
   alerts) and the device events de-duplicate and aggregate with Spark's stateful
   operators, so their state lives in the checkpoint too. A batch writes only the
-  rows whose totals it changed, and never reads the stored table back;
+  totals of keys it holds, and never reads the stored table back;
   :func:`latest_rows` reads each key's newest row.
 * The purchase state and the event ingest merge every batch into a maintained
   table (see :mod:`vitrine.plans.tables`) with idempotent writes.
@@ -175,19 +175,19 @@ def shared_transaction_alerts_stream(spark: SparkSession, tables_dir: str, outpu
                                      available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Maintain alerts for transactions attached to two or more distinct buyers in purchase history.
 
-    Every history row becomes two items of its transaction, its buyer and its
-    update time. Repeated items are dropped; the buyers left are counted and the
-    earliest time is the first sighting. A row with a NULL buyer counts toward
-    the first sighting but not toward the buyers. Read the alerts with
+    The state keeps each buyer of a transaction once, and per transaction their
+    number and the earliest update time. Only buyers are de-duplicated: a time
+    that comes again doesn't change the earliest one. A row with a NULL buyer
+    counts toward the first sighting but not toward the buyers. A batch writes
+    the alerts of all transactions it holds. Read the alerts with
     ``latest_rows(spark, output, ["purchase_transaction"])``.
     """
-    history = read_feed(spark, tables_dir, "purchase_history", files_per_batch)
-    no_time, no_buyer = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint")
-    items = history.select(F.col("transaction_code").alias("purchase_transaction"), F.explode(F.array(
-        F.struct(F.col("buyer_id").alias("buyer_id"), no_time.alias("seen_at")),
-        F.struct(no_buyer.alias("buyer_id"), F.col("updated_at").alias("seen_at")),
-    )).alias("item")).select("purchase_transaction", "item.*")
-    alerts = items.dropDuplicates(["purchase_transaction", "buyer_id", "seen_at"]).groupBy("purchase_transaction").agg(
+    history = read_feed(spark, tables_dir, "purchase_history", files_per_batch).withColumnRenamed(
+        "transaction_code", "purchase_transaction")
+    buyers = history.where(F.col("buyer_id").isNotNull()).select("purchase_transaction", "buyer_id").dropDuplicates(
+        ["purchase_transaction", "buyer_id"])
+    sightings = history.select("purchase_transaction", F.col("updated_at").alias("seen_at"))
+    alerts = buyers.unionByName(sightings, allowMissingColumns=True).groupBy("purchase_transaction").agg(
         F.count("buyer_id").alias("buyer_count"), F.min("seen_at").alias("first_seen_at"),
     ).where(F.col("buyer_count") >= 2)
     return _start_totals(alerts, output, checkpoint, available_now, "shared_transaction_alerts")
